@@ -293,9 +293,15 @@ def load_measurement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def omop_full_reload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full run on a fresh target; row count of every table afterwards."""
+    """Full run on a fresh target; row count of every table afterwards.
+
+    The target becomes the session's loaded target for these sources, so reports that follow reuse it.
+    """
+    key = _key(spark, source_dir)
     target = new_target(spark)
-    pipeline.run_pipeline(sources(spark, source_dir), target)
+    run = pipeline.run_pipeline(sources(spark, source_dir), target)
+    with _LOCK:
+        _LOADED.setdefault(key, (target, run))
     return pipeline.row_counts(target)
 
 
