@@ -26,7 +26,8 @@ NEEDS_CLEAN_SHEET = {
     "unit_concepts", "gender_lookup", "condition_status_lookup", "lab_test_lookup", "lab_unit_lookup",
     "visit_mode_lookup", "cim10_crosswalk", "load_condition_occurrence", "load_procedure_occurrence",
     "load_measurement", "condition_prevalence", "procedure_prevalence", "mapping_coverage",
-    "measurements_out_of_range", "unmapped_diagnosis_codes", "unmapped_lab_codes",
+    "measurements_out_of_range", "unmapped_diagnosis_codes", "unmapped_lab_codes", "person_timeline",
+    "fact_integrity_report", "load_report", "diagnosis_drop_report", "visit_with_mode_concepts",
 }
 FAILS_ON_ODD = NEEDS_PATIENT_IDS | NEEDS_CLEAN_SHEET
 
