@@ -16,6 +16,7 @@ SQL = reference_sql()
 NEEDS_PATIENT_IDS = {
     "load_person", "persons_by_gender_decade", "load_visit_occurrence", "visit_predecessors", "visits_by_month",
     "length_of_stay_by_admission_mode", "readmissions_30d", "deaths_by_month", "orphan_lab_results",
+    "person_daily_reload", "terminology_then_person",
 }
 # The odd mapping sheet holds a row with a null target id, which the sheet cleaning must refuse; every query that
 # needs the mapped terminology fails with it.
@@ -27,7 +28,8 @@ NEEDS_CLEAN_SHEET = {
     "visit_mode_lookup", "cim10_crosswalk", "load_condition_occurrence", "load_procedure_occurrence",
     "load_measurement", "condition_prevalence", "procedure_prevalence", "mapping_coverage",
     "measurements_out_of_range", "unmapped_diagnosis_codes", "unmapped_lab_codes", "person_timeline",
-    "fact_integrity_report", "load_report", "diagnosis_drop_report", "visit_with_mode_concepts",
+    "fact_integrity_report", "load_report", "diagnosis_drop_report", "visit_with_mode_concepts", "omop_full_reload",
+    "omop_append_rerun",
 }
 FAILS_ON_ODD = NEEDS_PATIENT_IDS | NEEDS_CLEAN_SHEET
 
