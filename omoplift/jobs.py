@@ -7,7 +7,6 @@ job that changes tables starts from a new target that points at the same parts.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from omoplift.plans import clinical, extracts, pipeline, reports
 from omoplift.plans import terminology as term
 from omoplift.schemas import TARGET_TABLES
 from omoplift.session import scratch_path
+from omoplift.sources.fs import Store
 from omoplift.sources.tables import Sources, read_sources
 from omoplift.sources.warehouse import Warehouse
 from omoplift.streaming.lab_volume import DAILY_VOLUME, stream_daily_volume
@@ -30,11 +30,9 @@ TERMINOLOGY_TABLES = ["vocabulary", "concept", "source_to_concept_map", "concept
 
 
 def _key(spark: SparkSession, source_dir: str) -> tuple:
-    folder = os.path.realpath(source_dir)
-    stamps = []
-    for name in sorted(os.listdir(folder)) if os.path.isdir(folder) else []:
-        stamps.append((name, os.stat(os.path.join(folder, name)).st_mtime_ns))
-    return spark.sparkContext.applicationId, folder, tuple(stamps)
+    """Identifies a session and a version of the source folder: names and modification times of its files."""
+    stamps = tuple(Store(spark).listing(source_dir))
+    return spark.sparkContext.applicationId, source_dir.rstrip("/"), stamps
 
 
 def new_target(spark: SparkSession) -> Warehouse:

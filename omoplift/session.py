@@ -7,12 +7,13 @@ without it is an error, because a machine-local folder would vanish with the exe
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from omoplift.sources.fs import Store
+
 # Settings that keep the plans adaptive and skew-aware at any scale.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,36 +40,34 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _strip_file_scheme(path: str) -> str:
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a temporary one only for a local session without one."""
+    """Return the session's checkpoint folder, setting a temporary one only for a local session without one.
+
+    The folder comes back as Spark qualifies it (file:, hdfs:, s3a:, ...), so it names the same place on the
+    driver and on every executor.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
-        return _strip_file_scheme(current)
+        return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-        return _strip_file_scheme(sc.getCheckpointDir() or configured)
+        return sc.getCheckpointDir() or configured
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
-    folder = tempfile.mkdtemp(prefix="omoplift-checkpoints-")
-    sc.setCheckpointDir(folder)
-    return _strip_file_scheme(sc.getCheckpointDir() or folder)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="omoplift-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, prefix: str) -> str:
-    """A new, unused folder name under the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    path = os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=False)
+    """A new, unused folder under the shared checkpoint folder."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/{prefix}-{uuid.uuid4().hex[:12]}"
+    store = Store(spark)
+    if store.exists(path):
+        raise RuntimeError(f"scratch folder {path} already exists")
+    store.mkdirs(path)
     return path
 
 

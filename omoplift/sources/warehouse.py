@@ -1,18 +1,19 @@
-"""Target tables stored as Parquet parts listed in a per-table manifest.
+"""Target tables stored as Parquet parts listed in numbered per-table manifests.
 
-Appending writes a new part folder and then adds it to the manifest; replacing writes a new part and makes it
-the only one. The manifest is swapped with an atomic rename, so a job stopped midway leaves the previous
-version readable and a rerun starts from it: a folder not yet in the manifest is simply never read. Nothing is
-updated in place, so a job may read a table and write its next version in the same plan.
+Appending writes a new part folder and then commits a manifest version that adds it; replacing commits a version
+holding only the new part. A version is written under a temporary name and renamed into place, so readers see
+either the previous version or the next one, and a job stopped midway leaves the previous version readable: a
+part folder that no manifest lists is simply never read. Nothing is updated in place, so a job may read a table
+and write its next version in the same plan. One job commits to a given target at a time.
 
-The root must be a folder that the driver can rename files in and every executor can read, such as a shared
-mount. Tasks lost mid-write are retried by Spark's output committer; only committed parts become visible.
+Manifests go through Hadoop's FileSystem API, so the root can be any folder the cluster shares (HDFS, an object
+store, a shared mount). Tasks lost mid-write are retried by Spark's output committer; only committed parts become
+visible.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from omoplift.schemas import DEPENDANTS, TARGET_SCHEMAS
+from omoplift.sources.fs import Store
 from omoplift.sources.tables import conform
 
-MANIFEST = "_manifest.json"
+# Folder of a table's manifest versions, named by zero-padded version number.
+MANIFESTS = "_manifests"
 
 
 class Warehouse:
@@ -30,23 +33,29 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
         self.spark = spark
-        self.root = root[len("file:"):] if root.startswith("file:") else root
+        self.root = root.rstrip("/")
         self.schemas = dict(schemas or TARGET_SCHEMAS)
+        self.store = Store(spark)
         # (table, rows) for every write made through this object, in order.
         self.write_log: list[tuple[str, int]] = []
-        os.makedirs(self.root, exist_ok=True)
+        self.store.mkdirs(self.root)
 
     # ------------------------------------------------------------ manifest
 
     def _table_dir(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        return f"{self.root}/{name}"
+
+    def _versions(self, name: str) -> list[int]:
+        folder = f"{self._table_dir(name)}/{MANIFESTS}"
+        return sorted(int(entry[:-5]) for entry, _ in self.store.listing(folder)
+                      if entry.endswith(".json") and entry[:-5].isdigit())
 
     def _manifest(self, name: str) -> dict | None:
-        path = os.path.join(self._table_dir(name), MANIFEST)
-        if not os.path.exists(path):
+        versions = self._versions(name)
+        if not versions:
             return None
-        with open(path, encoding="utf-8") as handle:
-            return json.load(handle)
+        path = f"{self._table_dir(name)}/{MANIFESTS}/{versions[-1]:012d}.json"
+        return json.loads(self.store.read_text(path))
 
     def parts(self, name: str) -> list[str] | None:
         """The committed part folders of a table, or None when it was never created."""
@@ -59,13 +68,16 @@ class Warehouse:
         return set(manifest.get("tokens", []))
 
     def _commit(self, name: str, parts: list[str], tokens: set[str] | None = None) -> None:
-        folder = self._table_dir(name)
-        os.makedirs(folder, exist_ok=True)
+        folder = f"{self._table_dir(name)}/{MANIFESTS}"
+        self.store.mkdirs(folder)
+        versions = self._versions(name)
+        version = versions[-1] + 1 if versions else 1
         body = {"parts": parts, "tokens": sorted(tokens if tokens is not None else self.tokens(name))}
-        tmp = os.path.join(folder, f".{MANIFEST}.{uuid.uuid4().hex}")
-        with open(tmp, "w", encoding="utf-8") as handle:
-            json.dump(body, handle)
-        os.replace(tmp, os.path.join(folder, MANIFEST))
+        tmp = f"{folder}/.pending-{uuid.uuid4().hex}"
+        self.store.create_text(tmp, json.dumps(body))
+        if not self.store.rename(tmp, f"{folder}/{version:012d}.json"):
+            self.store.delete(tmp)
+            raise RuntimeError(f"table {name}: another job committed version {version} first")
 
     # ------------------------------------------------------------ reads
 
@@ -87,7 +99,7 @@ class Warehouse:
 
     def _write_part(self, name: str, df: DataFrame) -> tuple[str, int]:
         schema = self.schemas[name]
-        part = os.path.join(self._table_dir(name), f"part-{uuid.uuid4().hex}")
+        part = f"{self._table_dir(name)}/part-{uuid.uuid4().hex}"
         observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         conform(df, schema).observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(part)
         rows = int(observation.get.get("rows", 0))

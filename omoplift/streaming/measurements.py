@@ -8,14 +8,13 @@ row is lost. Rows are never dropped for arriving late: there is no watermark and
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omoplift.operators import assign_ids
 from omoplift.plans import clinical
 from omoplift.schemas import SOURCE_SCHEMAS
+from omoplift.sources.fs import Store
 from omoplift.sources.tables import Sources, conform
 from omoplift.sources.warehouse import Warehouse
 
@@ -23,13 +22,12 @@ from omoplift.sources.warehouse import Warehouse
 ID_STRIDE = 1_000_000_000_000
 
 
-def _stream_path(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """A folder streams every file that lands in it; a single file is turned into a pattern matching only itself,
     because the file source watches folders or patterns."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, name = os.path.split(path)
-        return os.path.join(folder, f"{name[:-1]}[{name[-1]}]")
+    if Store(spark).is_file(path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return f"{folder}/{name[:-1]}[{name[-1]}]"
     return path
 
 
@@ -38,7 +36,7 @@ def read_lab_results_stream(spark: SparkSession, path: str, max_files_per_trigge
     reader = spark.readStream.schema(SOURCE_SCHEMAS["lab_results"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(_stream_path(path)), SOURCE_SCHEMAS["lab_results"])
+    return conform(reader.parquet(_stream_path(spark, path)), SOURCE_SCHEMAS["lab_results"])
 
 
 def stream_measurements(stream: DataFrame, warehouse: Warehouse, sources: Sources, checkpoint: str,
