@@ -10,6 +10,7 @@ from omoplift.functions.columns import (
     null_of,
     repair_interval,
     strip_dots,
+    unit_spelling_key,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "null_of",
     "repair_interval",
     "strip_dots",
+    "unit_spelling_key",
 ]

@@ -70,6 +70,19 @@ def strip_dots(col: str | Column) -> Column:
     return F.replace(c, F.lit("."), F.lit(""))
 
 
+# The micro sign (U+00B5) and the Greek small mu (U+03BC) print alike; unit names use either for "micro".
+MICRO_SIGN = "\u00b5"
+GREEK_MU = "\u03bc"
+
+
+def unit_spelling_key(col: str | Column) -> Column:
+    """A unit name without the differences that do not change the unit: edge white space (any Unicode space), case,
+    and micro sign against Greek mu. 'µmol/L', 'μmol/L' and ' mmol/l' become 'μmol/l', 'μmol/l' and 'mmol/l'."""
+    c = F.col(col) if isinstance(col, str) else col
+    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.lower(F.translate(trimmed, MICRO_SIGN, GREEK_MU))
+
+
 def month_start(col: str | Column) -> Column:
     """First day of the month of a date."""
     c = F.col(col) if isinstance(col, str) else col

@@ -362,6 +362,17 @@ def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.readmissions_30d(_tables(spark, source_dir).table("visit_occurrence"))
 
 
+def visit_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits starting before the same person's preceding visit ends, after one full reload."""
+    return reports.visit_overlaps(_tables(spark, source_dir).table("visit_occurrence"))
+
+
+def lab_unit_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab dictionary units spelled several ways, with the results recorded under each spelling."""
+    s = sources(spark, source_dir)
+    return reports.lab_unit_spellings(s.lab_results, s.dict_lab_units)
+
+
 def deaths_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.deaths_by_month(_tables(spark, source_dir).table("visit_occurrence"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omoplift.functions import month_start
+from omoplift.functions import month_start, unit_spelling_key
 from omoplift.operators import bounded_broadcast, key_violations
 from omoplift.plans.terminology import DIAGNOSTIC_TYPE_CODES, LOCAL_VOCABULARIES
 from omoplift.schemas import DEATH_DISCHARGE_MODE, LOCAL_CONCEPT_FLOOR, MAPS_TO
@@ -61,18 +61,39 @@ def length_of_stay_by_admission_mode(visit: DataFrame) -> DataFrame:
         _count(F.col("__los") == 0).alias("n_same_day"))
 
 
-def readmissions_30d(visit: DataFrame) -> DataFrame:
-    """Visits starting 0 to 30 days after the end of the same person's preceding visit."""
+def _with_preceding_end(visit: DataFrame) -> DataFrame:
+    """Visits that have a preceding visit and a start date, with the preceding visit's end date (`__prev_end`).
+
+    The join is on the preceding visit's id, which is unique, so no key is hot however many visits a person has.
+    """
     cur = visit.filter(F.col("preceding_visit_occurrence_id").isNotNull() & F.col("visit_start_date").isNotNull())
     prev = visit.filter(F.col("visit_end_date").isNotNull()).select(
         F.col("visit_occurrence_id").alias("__prev_id"), F.col("visit_end_date").alias("__prev_end"))
-    joined = cur.join(prev, cur["preceding_visit_occurrence_id"] == prev["__prev_id"])
+    return cur.join(prev, cur["preceding_visit_occurrence_id"] == prev["__prev_id"])
+
+
+def readmissions_30d(visit: DataFrame) -> DataFrame:
+    """Visits starting 0 to 30 days after the end of the same person's preceding visit."""
+    joined = _with_preceding_end(visit)
     gap = F.datediff("visit_start_date", "__prev_end")
     return joined.withColumn("days_since_discharge", gap.cast("int")).filter(
         (F.col("days_since_discharge") >= 0) & (F.col("days_since_discharge") <= 30)).select(
         "visit_occurrence_id", "person_id", "preceding_visit_occurrence_id", "days_since_discharge")
 
 
+def visit_overlaps(visit: DataFrame) -> DataFrame:
+    """Visits that start before the same person's preceding visit has ended, by how many days they overlap.
+
+    These are the stays the readmission count leaves out: a transfer recorded as two stays, or two stays whose
+    dates were entered wrongly. A visit starting on the day the previous one ends does not overlap.
+    """
+    joined = _with_preceding_end(visit)
+    overlap = F.datediff("__prev_end", "visit_start_date").cast("int")
+    return joined.withColumn("overlap_days", overlap).filter(F.col("overlap_days") > 0).select(
+        "visit_occurrence_id", "person_id", "visit_start_date", "preceding_visit_occurrence_id",
+        F.col("__prev_end").alias("preceding_visit_end_date"), "overlap_days")
+
+
 def deaths_by_month(visit: DataFrame) -> DataFrame:
     deaths = visit.filter(F.col("discharged_to_source_value") == DEATH_DISCHARGE_MODE)
     return deaths.groupBy(month_start("visit_end_date").alias("month")).agg(
@@ -400,6 +421,25 @@ def lab_result_drop_report(results: DataFrame, demands: DataFrame, units: DataFr
                      {"n_rows": 0, "n_measurements": 0})
 
 
+def lab_unit_spellings(results: DataFrame, units: DataFrame) -> DataFrame:
+    """Unit names of the lab dictionary that spell one unit several ways, with the results recorded under each.
+
+    Names are grouped by `unit_spelling_key` (edge white space, case, micro sign). Only groups with at least two
+    distinct names are returned, one row per name: the dictionary rows holding it and the lab results pointing
+    at those rows. The unit mapping sheet needs one row per name, so this is its to-do list. Results are counted
+    per unit id before the join, so the join and everything after it see one row per dictionary entry.
+    """
+    per_unit = results.filter(F.col("unit_id").isNotNull()).groupBy(F.col("unit_id").alias("__unit")).agg(
+        F.count(F.lit(1)).alias("__n"))
+    names = units.filter(F.col("unit_name").isNotNull()).select(
+        F.col("id").alias("__unit"), "unit_name", unit_spelling_key("unit_name").alias("unit_key"))
+    counted = names.join(per_unit, "__unit", "left").groupBy("unit_key", "unit_name").agg(
+        F.count(F.lit(1)).alias("n_units"), F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("n_results"))
+    spellings = counted.groupBy("unit_key").agg(F.count(F.lit(1)).alias("__names"))
+    return counted.join(spellings.filter(F.col("__names") > 1), "unit_key").select(
+        "unit_key", "unit_name", "n_units", "n_results")
+
+
 def lab_results_per_stay(results: DataFrame, demands: DataFrame, units: DataFrame, tests: DataFrame) -> DataFrame:
     """Number of extracted lab results per order stay id (the stay id may be null), counted before joining."""
     keyed = _lab_result_keys(results, units, tests).filter(

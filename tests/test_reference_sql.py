@@ -16,7 +16,7 @@ SQL = reference_sql()
 NEEDS_PATIENT_IDS = {
     "load_person", "persons_by_gender_decade", "load_visit_occurrence", "visit_predecessors", "visits_by_month",
     "length_of_stay_by_admission_mode", "readmissions_30d", "deaths_by_month", "orphan_lab_results",
-    "person_daily_reload", "terminology_then_person",
+    "person_daily_reload", "terminology_then_person", "visit_overlaps",
 }
 # The odd mapping sheet holds a row with a null target id, which the sheet cleaning must refuse; every query that
 # needs the mapped terminology fails with it.
