@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
+from omoplift.session import ensure_checkpoint_dir, shuffle_partitions
+
 
 @dataclass(frozen=True)
 class By:
@@ -77,27 +79,30 @@ def first_by(df: DataFrame, keys: list[str], order: list[By], values: list[str],
 def link_previous(df: DataFrame, group_col: str, date_col: str, id_col: str, out_col: str) -> DataFrame:
     """Add `out_col`: the `id_col` of the row just before in the same group, ordered by date (nulls last) then id.
 
-    Rows with a null group get null and are not chained together. To keep a group that holds a large share of all
-    rows from landing in one task, each group is cut into calendar months: the previous row is found within the
-    (group, month) slice, and the first row of a slice takes the last row of the group's previous non-empty slice,
-    found on a summary with one row per slice.
+    Rows with a null group get null and are not chained together. The keyed rows are range-partitioned on
+    (group, date, id) and checkpointed, so a group holding a large share of all rows, however its dates fall
+    (one day, or no date at all), spreads over consecutive ranges. The previous row is found within each
+    (range, group) piece; the first row of a piece takes the last row of the same group's nearest earlier piece,
+    found on a summary with one row per piece, which holds at most one row per range for any group.
     """
-    bucket = "__slice"
-    with_bucket = df.drop(out_col).withColumn(bucket, F.trunc(F.col(date_col), "month"))
-    keyed = with_bucket.filter(F.col(group_col).isNotNull())
-    in_slice = Window.partitionBy(group_col, bucket).orderBy(F.col(date_col).asc_nulls_last(), F.col(id_col).asc())
-    linked = (keyed.withColumn("__prev", F.lag(id_col).over(in_slice))
-              .withColumn("__next", F.lead(id_col).over(in_slice)))
-    # Last row of each slice, then the previous slice's last row along the group.
-    last_of_slice = linked.filter(F.col("__next").isNull()).select(group_col, bucket, F.col(id_col).alias("__last"))
-    along_group = Window.partitionBy(group_col).orderBy(F.col(bucket).asc_nulls_last())
-    carried = last_of_slice.select(F.col(group_col).alias("__cg"), F.col(bucket).alias("__cb"),
-                                   F.lag("__last").over(along_group).alias("__carried"))
-    # The slice of rows with no date has a null month, so the slice key is compared null-safely.
-    cond = (F.col(group_col) == F.col("__cg")) & F.col(bucket).eqNullSafe(F.col("__cb"))
-    joined = linked.join(carried, cond, "left").drop("__cg", "__cb")
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    base = df.drop(out_col)
+    keyed = base.filter(F.col(group_col).isNotNull())
+    in_order = [F.col(date_col).asc_nulls_last(), F.col(id_col).asc()]
+    ranged = (keyed.repartitionByRange(shuffle_partitions(spark), F.col(group_col).asc(), *in_order)
+              .checkpoint(eager=True).withColumn("__range", F.spark_partition_id()))
+    piece = Window.partitionBy("__range", group_col).orderBy(*in_order)
+    linked = ranged.withColumn("__prev", F.lag(id_col).over(piece))
+    # Last row of each piece in the same order: null dates after all dates, then the largest id.
+    last = F.max(F.struct(F.col(date_col).isNull(), F.col(date_col), F.col(id_col)))
+    pieces = ranged.groupBy("__range", group_col).agg(last[id_col].alias("__last"))
+    along_group = Window.partitionBy(group_col).orderBy("__range")
+    carried = pieces.select(F.col("__range").alias("__cr"), F.col(group_col).alias("__cg"),
+                            F.lag("__last").over(along_group).alias("__carried"))
+    cond = (F.col("__range") == F.col("__cr")) & (F.col(group_col) == F.col("__cg"))
+    joined = linked.join(carried, cond, "left")
     result = joined.withColumn(out_col, F.coalesce(F.col("__prev"), F.col("__carried")).cast("long"))
-    result = result.drop("__prev", "__next", "__carried")
-    unkeyed = with_bucket.filter(F.col(group_col).isNull()).withColumn(out_col, F.lit(None).cast("long"))
-    out = result.unionByName(unkeyed)
-    return out.drop(bucket)
+    result = result.drop("__range", "__prev", "__cr", "__cg", "__carried")
+    unkeyed = base.filter(F.col(group_col).isNull()).withColumn(out_col, F.lit(None).cast("long"))
+    return result.unionByName(unkeyed)
