@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omoplift.schemas import LOCAL_CONCEPT_FLOOR
-from omoplift.session import ensure_checkpoint_dir, shuffle_partitions
+from omoplift.session import ensure_checkpoint_dir, range_count
 
 _PART = "__range"
 _SEQ = "__seq"
@@ -45,7 +45,7 @@ def assign_ids(df: DataFrame, id_col: str, order: list[Column], base: int,
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
+    n = num_partitions or range_count(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_SEQ, F.monotonically_increasing_id())
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from omoplift.session import ensure_checkpoint_dir, shuffle_partitions
+from omoplift.session import ensure_checkpoint_dir, range_count
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def link_previous(df: DataFrame, group_col: str, date_col: str, id_col: str, out
     base = df.drop(out_col)
     keyed = base.filter(F.col(group_col).isNotNull())
     in_order = [F.col(date_col).asc_nulls_last(), F.col(id_col).asc()]
-    ranged = (keyed.repartitionByRange(shuffle_partitions(spark), F.col(group_col).asc(), *in_order)
+    ranged = (keyed.repartitionByRange(range_count(keyed), F.col(group_col).asc(), *in_order)
               .checkpoint(eager=True).withColumn("__range", F.spark_partition_id()))
     piece = Window.partitionBy("__range", group_col).orderBy(*in_order)
     linked = ranged.withColumn("__prev", F.lag(id_col).over(piece))

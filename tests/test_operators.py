@@ -98,3 +98,22 @@ def test_first_by_matches_brute_force(spark):
         if best is None or key < best[0]:
             want[row[1]] = (key, row)
     assert got == {g: (r[0], r[3]) for g, (_, r) in want.items()}
+
+
+def test_range_count_grows_with_input_and_many_ranges_stay_exact(spark, monkeypatch, tmp_path):
+    from omoplift import session
+
+    rows = _rows(seed=13, n=120)
+    path = str(tmp_path / "rows")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(path)
+    df = spark.read.parquet(path)
+    floor = session.shuffle_partitions(spark)
+    assert session.range_count(df) == floor
+    # A tiny range size gives more ranges than rows: most ranges are empty, a group spans many of them.
+    monkeypatch.setattr(session, "RANGE_BYTES", session.scanned_bytes(df) // (2 * len(rows)) + 1)
+    assert len(rows) < session.range_count(df) <= 2 * len(rows)
+    out = assign_ids(df.drop("id"), "new_id", [F.col("grp").asc_nulls_last()], base=0).collect()
+    assert sorted(r["new_id"] for r in out) == list(range(1, len(rows) + 1))
+    small = {r["id"]: r["prev"] for r in link_previous(df, "grp", "day", "id", "prev").collect()}
+    monkeypatch.setattr(session, "RANGE_BYTES", 256 * 1024 * 1024)
+    assert small == {r["id"]: r["prev"] for r in link_previous(df, "grp", "day", "id", "prev").collect()}
