@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omoplift.llm import line_dedup, secret_scan, source_mixing, subword_codec
+from omoplift.llm import (
+    line_dedup,
+    main_text,
+    quality,
+    secret_scan,
+    source_mixing,
+    subword_codec,
+    text_scoring,
+    vector_forest,
+)
+from omoplift.llm.example_pages import example_pages
+from omoplift.llm.near_duplicates import near_duplicate_classes
 from omoplift.llm.tables import read_table
 
 
@@ -42,3 +55,45 @@ def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
                         F.array_join(F.transform("secrets", place), ",").alias("spans"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; nine in ten documents, by a checksum of their id, train the model."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    training = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 != 0
+    return text_scoring.score_texts(docs, training)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return vector_forest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def fit_quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> quality.TextModel:
+    """A text model that takes documents labelled as good and not toxic for good ones."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return quality.fit_text_model(docs, read_table(spark, folder, "labels"), good)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior quality of every document and whether it is accepted."""
+    docs = read_table(spark, folder, "documents")
+    scored = quality.classify(docs, fit_quality_model(spark, folder, docs))
+    return scored.select("doc_id", "accepted", "quality", "text_chance", "site_share", "part_share")
+
+
+@cache
+def main_text_model() -> main_text.BlockField:
+    """The extractor trained on the library's labelled example pages, once per process."""
+    return main_text.train(example_pages())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.extract_main_text(read_table(spark, folder, "pages"), main_text_model())
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of near-duplicates it belongs to."""
+    return near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
