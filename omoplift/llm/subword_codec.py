@@ -54,7 +54,7 @@ class MarkedWordTable:
         if not text:
             return np.zeros(0, dtype="<i4")
         words = _MARKED_WORD.findall(" " + text.replace(MARKER, " "))
-        new = list(set(words) - self.ids.keys())
+        new = [word for word in set(words) if word not in self.ids]
         if new:
             if len(self.ids) + len(new) > self.entries:
                 self.ids = {}
@@ -65,6 +65,13 @@ class MarkedWordTable:
         return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<i4")
 
 
+def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in smaller batches, so that results leave the task before the next ones are made."""
+    for batch in batches:
+        for start in range(0, len(batch), 200):
+            yield batch.iloc[start:start + 200]
+
+
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add `ids_col`: the library's ids of each whole text, without begin or end ids.
 
@@ -75,7 +82,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
     @F.pandas_udf(ArrayType(IntegerType()))
     def to_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = MarkedWordTable(model)
-        for texts in batches:
+        for texts in _parts(batches):
             yield pd.Series([table.encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(ids_col, to_ids(F.col(text_col).cast("string")))
@@ -87,7 +94,7 @@ def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids", text_col:
     @F.pandas_udf(StringType())
     def to_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for rows in batches:
+        for rows in _parts(batches):
             yield pd.Series([sp.decode(ids.tolist()) if ids is not None and len(ids) else "" for ids in rows],
                             dtype=object)
 
