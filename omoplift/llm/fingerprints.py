@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omoplift.llm.tables import prepare
 from omoplift.llm.word_arrays import is_space, mix
 
 EXACT_LANES = 64
@@ -76,6 +77,7 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
 
 def add_fingerprint(docs: DataFrame, text_col: str = "text", out_col: str = "fingerprint") -> DataFrame:
     """Add `out_col`: the fingerprint of each whole text as base64. A column of that name is replaced."""
+    prepare(docs.sparkSession)
 
     @F.pandas_udf("string")
     def of(texts: pd.Series) -> pd.Series:

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omoplift.llm.cuckoo import CuckooFilter
-from omoplift.llm.tables import row_key, text_or_empty
-from omoplift.session import ensure_checkpoint_dir
+from omoplift.llm.tables import prepare, row_key, text_or_empty
 
 WHITE = b" \t\n\x0b\x0c\r"
 # Copies of each filter and each frequent key; the lines of a key are dealt over them, so one found in a large share
@@ -83,7 +82,7 @@ class LineIndex:
     def of(cls, lines: DataFrame, min_documents: int = 10) -> LineIndex:
         """The index of one first set of documents, with as many shards as its frequent keys need."""
         spark = lines.sparkSession
-        ensure_checkpoint_dir(spark)
+        prepare(spark)
         counts = count_documents(lines).checkpoint()
         frequent = counts.filter(F.col("documents") >= min_documents)
         index = cls.empty(spark, min_documents, 16 + frequent.count() // SHARD_KEYS)
@@ -98,7 +97,7 @@ class LineIndex:
         return self._updated(count_documents(lines, -1))
 
     def _updated(self, changes: DataFrame) -> LineIndex:
-        ensure_checkpoint_dir(changes.sparkSession)
+        prepare(changes.sparkSession)
         before, after = F.coalesce("documents", F.lit(0)), F.coalesce("documents", F.lit(0)) + F.coalesce("change", F.lit(0))
         merged = (self.counts.join(changes.withColumnRenamed("documents", "change"), ["h1", "h2"], "full")
                   .select("h1", "h2", before.alias("before"), after.alias("documents")).checkpoint())
@@ -178,7 +177,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, text_col: str
     `text_col` holds the other lines, joined as they were; `n_lines` and `n_dropped` count lines before and dropped.
     A null or empty text is one blank line and becomes empty. All documents stay, in whatever order.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     lines = keyed_lines(docs, text_col, id_col).checkpoint()
     index = LineIndex.of(lines, min_documents)
     dropped = index.repeated(lines).groupBy("k1", "k2").agg(F.collect_set("position").alias("positions")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omoplift.llm.page_blocks import Block, page_blocks
+from omoplift.llm.tables import prepare
 
 
 def context_features(around: tuple) -> set[str]:

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omoplift.llm.order_minhash import aligned_similarity, labelled_shingles, sketches
-from omoplift.llm.tables import text_or_empty
-from omoplift.session import ensure_checkpoint_dir
+from omoplift.llm.tables import prepare, text_or_empty
 
 SIMILARITY = 0.8
 
@@ -82,7 +81,7 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame, text_col: str) -> DataFram
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text") -> DataFrame:
     """node and label for the distinct texts that have near-duplicates; texts of one class share a label."""
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     buckets = shared_buckets(docs, text_col)
     shingles = _shingle_table(docs, buckets.select("node").distinct(), text_col)
 

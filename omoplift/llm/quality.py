@@ -16,10 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omoplift.llm.tables import text_or_empty
+from omoplift.llm.tables import prepare, text_or_empty
 from omoplift.llm.word_arrays import is_space, word_hashes
 from omoplift.operators import bounded_broadcast
-from omoplift.session import ensure_checkpoint_dir
 
 # Labelled documents that the logistic model is fitted on at most, taken by a hash of their id.
 TRAINING_ROWS = 8000
@@ -154,7 +153,7 @@ def classify(docs: DataFrame, model: TextModel, site_col: str = "source", part_c
     Every document stays and gets a result; a null text is empty, and null sites or parts are groups of their own.
     Columns already named like the added ones are replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.pandas_udf("double")
     def log_odds(texts: pd.Series) -> pd.Series:

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omoplift.llm.tables import text_or_empty
-from omoplift.session import ensure_checkpoint_dir
+from omoplift.llm.tables import prepare, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ def scan(texts: DataFrame, ledger: Ledger, rules: tuple[Rule, ...] = RULES, text
     Texts are cut down to one per blob before they are shuffled, so a text with any number of copies moves and is
     scanned once.
     """
-    ensure_checkpoint_dir(texts.sparkSession)
+    prepare(texts.sparkSession)
     wanted = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
     blobs = texts.select(blob_id(text_col).alias("blob"), text_or_empty(text_col).alias("text")).dropDuplicates(["blob"])
     known = ledger.scanned.join(F.broadcast(texts.sparkSession.createDataFrame(

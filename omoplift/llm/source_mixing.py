@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omoplift.session import ensure_checkpoint_dir
+from omoplift.llm.tables import prepare
+
 
 # The table of rates is sent to every task while it holds at most this many probabilities (8 bytes each).
 BROADCAST_PROBABILITIES = 4_000_000

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from omoplift.llm.tables import prepare
+
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Distinct marked words a task keeps before it starts its table afresh. It bounds memory; results don't depend on it.
@@ -77,6 +79,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
 
     A null or empty text has no ids. A column already named `ids_col` is replaced.
     """
+    prepare(docs.sparkSession)
     require_separable(model)
 
     @F.pandas_udf(ArrayType(IntegerType()))

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omoplift.session import ensure_checkpoint_dir
+
+# Bytes of a batch of rows handed to Python. Texts differ so much in length that a number of rows bounds no memory.
+BATCH_BYTES = 8 << 20
+
+
+def prepare(spark: SparkSession) -> None:
+    """Set the checkpoint folder if it is not set yet, and keep batches for Python within BATCH_BYTES."""
+    ensure_checkpoint_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of a folder, through Spark's own reader, so any store Spark knows will do."""

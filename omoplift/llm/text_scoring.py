@@ -21,9 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omoplift.llm.tables import text_or_empty
+from omoplift.llm.tables import prepare, text_or_empty
 from omoplift.llm.word_arrays import mix, word_hashes
-from omoplift.session import ensure_checkpoint_dir
 
 START, END = np.uint64(0x51A27), np.uint64(0xE0F)
 # Characters of text per block, on average, which bounds the memory of a task.
@@ -167,7 +166,7 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, backoff: floa
     empty and has its end as only token. Without training documents every token is unknown and `score` is 0.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    prepare(spark)
     docs = docs.select(F.col(id_col), text_or_empty(text_col).alias("text"), F.coalesce(training, F.lit(False))
                        .alias("training"))
     size = docs.agg(F.sum(F.length("text")).alias("characters"), F.count_if("training").alias("starts")).first()

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from omoplift.session import ensure_checkpoint_dir
+from omoplift.llm.tables import prepare
+
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 16384
@@ -100,7 +101,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     zero or hold null, infinite or undefined components, take no part. Rows repeated under one id count once, and
     vectors must have one length: those that differ from the most common one (the longer of two as common) take no part.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     numbers = F.col(vector_col).cast("array<double>")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
