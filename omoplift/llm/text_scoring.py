@@ -26,7 +26,7 @@ from omoplift.llm.word_arrays import mix, word_hashes
 
 START, END = np.uint64(0x51A27), np.uint64(0xE0F)
 # Characters of text per block, on average, which bounds the memory of a task.
-BLOCK_CHARACTERS = 12_000_000
+BLOCK_CHARACTERS = 20_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,16 +83,16 @@ def count_ngrams(blocks: DataFrame, order: int, owners: int) -> DataFrame:
         for n, keys in enumerate(_block_keys(group["text"], order), 1):
             weights = np.repeat(training, [len(k) for k in keys])
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-            counts = np.bincount(place, weights=weights, minlength=len(distinct)).astype("<u4")
+            counts = np.bincount(place, weights=weights, minlength=len(distinct)).astype(np.int64)
             cuts = np.searchsorted(distinct, _owner_bounds(owners))
             for owner, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if b > a:
-                    rows.append((key[0], owner, n, distinct[a:b].tobytes(), counts[a:b].tobytes()))
+                    rows.append((key[0], owner, n, _pack_keys(distinct[a:b]), _pack_counts(counts[a:b])))
         return pd.DataFrame(rows, columns=["block", "owner", "n", "ngrams", "counts"])
 
     def add_up(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(x, dtype="<u8") for x in group["ngrams"]]
-        counts = np.concatenate([np.frombuffer(x, dtype="<u4") for x in group["counts"]])
+        keys = [_unpack_keys(x) for x in group["ngrams"]]
+        counts = np.concatenate([_unpack_counts(x, len(k)) for x, k in zip(group["counts"], keys, strict=True)])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(place, weights=counts, minlength=len(distinct)).astype("<i8")
         answers = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
@@ -112,6 +112,17 @@ def _owner_bounds(owners: int) -> np.ndarray:
     return np.array([(i << 64) // owners for i in range(owners)] + [2**64 - 1], dtype=np.uint64)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Steps between ascending keys, all their first bytes, then all second ones and so on. The steps' high bytes are
+    mostly zero, which the compression of shuffles makes use of."""
+    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def _pack_counts(counts: np.ndarray) -> bytes:
     """Most counts are small: one byte each, and 255 for those that follow at the end in eight."""
     large = counts >= 255
