@@ -127,5 +127,5 @@ def findings_by_document(docs: DataFrame, ledger: Ledger, rules: tuple[Rule, ...
         lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     by_blob = ledger.findings.filter(current).groupBy("blob").agg(
         ordered(F.flatten(F.collect_list("spans"))).alias("__found")).withColumnRenamed("blob", "__blob")
-    joined = docs.drop(out_col).join(by_blob, blob_id(text_col) == F.col("__blob"), "left")
-    return joined.withColumn(out_col, F.coalesce("__found", F.array().cast(f"array<{_SPAN}>"))).drop("__blob", "__found")
+    joined = docs.drop(out_col).withColumn("__id", blob_id(text_col)).join(by_blob, F.col("__id") == F.col("__blob"), "left")
+    return joined.withColumn(out_col, F.coalesce("__found", F.array().cast(f"array<{_SPAN}>"))).drop("__id", "__blob", "__found")
