@@ -36,8 +36,9 @@ def fingerprint(text: str | None) -> np.ndarray:
     for paragraph in data.split(b"\n"):
         exact += np.frombuffer(hashlib.shake_128(paragraph).digest(2 * EXACT_LANES), dtype="<u2")
     # Zeros after every paragraph keep its last stretches from reaching into the next one.
-    padded = data.replace(b"\n", b"\n" + bytes(STRETCH)) + bytes(STRETCH)
-    word = ~is_space(np.frombuffer(padded, dtype=np.uint8)[:len(padded) - STRETCH])
+    padded = data.replace(b"\n", bytes(STRETCH) + b"\n") + bytes(STRETCH)
+    characters = np.frombuffer(padded, dtype=np.uint8)[:len(padded) - STRETCH]
+    word = ~is_space(characters) & (characters > 0)
     word[1:] &= ~word[:-1]
     starts = np.flatnonzero(word)
     eight = np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))
