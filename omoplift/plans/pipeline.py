@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from omoplift.plans import clinical
 from omoplift.plans import terminology as term
-from omoplift.schemas import CONCEPT, DEFAULT_REVERSE_RELATIONSHIP, TARGET_TABLES
+from omoplift.schemas import DEFAULT_REVERSE_RELATIONSHIP, TARGET_TABLES
 from omoplift.sources.tables import Sources
 from omoplift.sources.warehouse import Warehouse
 
@@ -61,11 +61,6 @@ def run_pipeline(sources: Sources, warehouse: Warehouse, steps=ALL_STEPS, trunca
     return run
 
 
-def appended_concepts(run: PipelineRun, warehouse: Warehouse) -> DataFrame:
-    """Every concept a run appended, metadata and local, as one frame."""
-    return term.union_all(run.appended["concept"], warehouse.spark.createDataFrame([], CONCEPT))
-
-
 def load_report(run: PipelineRun, spark) -> DataFrame:
     """Rows appended per target table by one run."""
     counts = run.rows_written()

@@ -278,8 +278,7 @@ def resolved_mappings(clean_sheet: DataFrame, concept: DataFrame, warn: bool = T
         F.col("concept_id").alias("source_concept_id"))
     cond = (clean_sheet["vocabulary_id"] == local["__vocabulary"]) & (clean_sheet["source_concept"] == local["__code"])
     if warn:
-        unmatched = clean_sheet.join(local, cond, "left_anti").limit(20).collect()
-        for row in unmatched:
+        for row in clean_sheet.join(local, cond, "left_anti").toLocalIterator():
             log.warning("mapping sheet row has no local concept: %s", row.asDict())
     joined = clean_sheet.join(local, cond, "inner")
     return joined.select(

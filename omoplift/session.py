@@ -75,26 +75,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-# Input bytes per range of an explicit range partitioning, which adaptive execution does not split or merge.
-RANGE_BYTES = 256 * 1024 * 1024
-MAX_RANGES = 200_000
-# Spark reports this size (or more) for a relation whose size it does not know.
-_UNKNOWN_SIZE = 1 << 62
-
-
-def scanned_bytes(df: DataFrame) -> int:
-    """Bytes of the relations the plan reads, from the optimizer's statistics; relations of unknown size count 0."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total = 0
-    for i in range(leaves.size()):
-        size = int(str(leaves.apply(i).stats().sizeInBytes()))
-        if size < _UNKNOWN_SIZE:
-            total += size
-    return total
+# Rows per range of an explicit range partitioning, which adaptive execution does not split or merge.
+RANGE_ROWS = 2_000_000
 
 
 def range_count(df: DataFrame) -> int:
     """Number of ranges for partitioning `df` by range: the shuffle partition setting, or more for a large input,
-    so that each range holds about RANGE_BYTES of input at most."""
-    by_size = -(-scanned_bytes(df) // RANGE_BYTES)
-    return int(min(MAX_RANGES, max(shuffle_partitions(df.sparkSession), by_size)))
+    so that each range holds about RANGE_ROWS rows. The rows are counted: the optimizer's guess for the size of a
+    join can be off by any factor."""
+    return max(shuffle_partitions(df.sparkSession), int(-(-df.count() // RANGE_ROWS)))

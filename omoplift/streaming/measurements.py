@@ -1,25 +1,34 @@
 """Measurements loaded continuously from lab results read as a stream.
 
 Each micro-batch of results goes through the same plan as the batch load, against fixed orders, dictionaries,
-visits and lookups, and is appended to the measurement table. The batch id is recorded with the append, so a
-batch replayed after a restart is not written twice, and Spark's checkpoint keeps the source offsets, so no
+visits and lookups, and is appended to the measurement table. The append records the stream's own name, which is
+kept beside its checkpoint, with the batch id. A batch replayed after a restart is not written twice, and a new
+stream writes all its batches whatever the table took in before. Spark's checkpoint keeps the source offsets, so no
 row is lost. Rows are never dropped for arriving late: there is no watermark and no time window.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omoplift.operators import assign_ids
+from omoplift.operators import assign_ids, id_base
 from omoplift.plans import clinical
 from omoplift.schemas import SOURCE_SCHEMAS
 from omoplift.sources.fs import Store
 from omoplift.sources.tables import Sources, conform
 from omoplift.sources.warehouse import Warehouse
 
-# Ids of one micro-batch start at batch_id * ID_STRIDE; a batch holds fewer rows than this.
-ID_STRIDE = 1_000_000_000_000
+
+def _stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The name given to a stream when it first used this checkpoint folder."""
+    store, path = Store(spark), f"{checkpoint.rstrip('/')}/stream-name"
+    if not store.exists(path):
+        store.mkdirs(checkpoint)
+        store.create_text(path, uuid.uuid4().hex)
+    return store.read_text(path)
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -45,16 +54,18 @@ def stream_measurements(stream: DataFrame, warehouse: Warehouse, sources: Source
 
     With `available_now` the query processes everything present and then stops.
     """
+    name = _stream_name(warehouse.spark, checkpoint)
     visit, test_lookup, unit_lookup = clinical.measurement_inputs(warehouse)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        token = f"stream-batch-{batch_id}"
+        token = f"stream-{name}-batch-{batch_id}"
         if token in warehouse.tokens("measurement"):
             return
         rows = clinical.measurement_rows(batch, sources.lab_demands, sources.dict_lab_units,
                                          sources.dict_lab_concepts, visit, test_lookup, unit_lookup)
         order = [F.col(c).asc_nulls_last() for c in rows.columns]
-        numbered = assign_ids(rows, "measurement_id", order, batch_id * ID_STRIDE)
+        last_id = id_base(warehouse.table("measurement"), "measurement_id")
+        numbered = assign_ids(rows, "measurement_id", order, last_id)
         warehouse.append_once("measurement", numbered, token)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -100,20 +100,29 @@ def test_first_by_matches_brute_force(spark):
     assert got == {g: (r[0], r[3]) for g, (_, r) in want.items()}
 
 
-def test_range_count_grows_with_input_and_many_ranges_stay_exact(spark, monkeypatch, tmp_path):
+def test_range_count_follows_rows_and_many_ranges_stay_exact(spark, monkeypatch):
+    from omoplift import session
+
+    rows = [(i * 37 % 101, i) for i in range(101)]
+    # A checkpointed join, whose size the optimizer can only guess as the product of both sides.
+    df = spark.createDataFrame(rows, "k int, v int")
+    df = df.join(df.select("v"), "v").checkpoint()
+    assert session.range_count(df) == session.shuffle_partitions(spark)
+    monkeypatch.setattr(session, "RANGE_ROWS", 2)
+    assert session.range_count(df) == 51
+    numbered = assign_ids(df, "id", [F.col("k").asc(), F.col("v").asc()], 10).collect()
+    assert [r["id"] for r in sorted(numbered, key=lambda r: (r["k"], r["v"]))] == list(range(11, 112))
+
+
+def test_ids_and_links_stay_exact_over_more_ranges_than_rows(spark, monkeypatch):
     from omoplift import session
 
     rows = _rows(seed=13, n=120)
-    path = str(tmp_path / "rows")
-    spark.createDataFrame(rows, SCHEMA).write.parquet(path)
-    df = spark.read.parquet(path)
-    floor = session.shuffle_partitions(spark)
-    assert session.range_count(df) == floor
-    # A tiny range size gives more ranges than rows: most ranges are empty, a group spans many of them.
-    monkeypatch.setattr(session, "RANGE_BYTES", session.scanned_bytes(df) // (2 * len(rows)) + 1)
-    assert len(rows) < session.range_count(df) <= 2 * len(rows)
+    df = spark.createDataFrame(rows, SCHEMA)
+    few = {r["id"]: r["prev"] for r in link_previous(df, "grp", "day", "id", "prev").collect()}
+    # Most ranges are empty, and a group spans many of them.
+    monkeypatch.setattr(session, "RANGE_ROWS", 0.5)
+    assert session.range_count(df) == 2 * len(rows)
     out = assign_ids(df.drop("id"), "new_id", [F.col("grp").asc_nulls_last()], base=0).collect()
     assert sorted(r["new_id"] for r in out) == list(range(1, len(rows) + 1))
-    small = {r["id"]: r["prev"] for r in link_previous(df, "grp", "day", "id", "prev").collect()}
-    monkeypatch.setattr(session, "RANGE_BYTES", 256 * 1024 * 1024)
-    assert small == {r["id"]: r["prev"] for r in link_previous(df, "grp", "day", "id", "prev").collect()}
+    assert few == {r["id"]: r["prev"] for r in link_previous(df, "grp", "day", "id", "prev").collect()}

@@ -134,3 +134,23 @@ def test_skip_existing_visit_load_appends_only_missing_stays(spark):
     appended = clinical.load_visit_occurrence(target, jobs.sources(spark, folder), skip_existing=True)
     assert bag(appended) == bag(full.filter(F.col("visit_occurrence_id") > half))
     assert bag(target.table("visit_occurrence")) == bag(full)
+
+
+def test_new_stream_fills_emptied_table_and_adds_to_a_loaded_one(spark):
+    folder = table_dir("sf0.001")
+    base, _ = jobs.loaded_target(spark, folder)
+    target = Warehouse(spark, scratch_path(spark, "streamed-twice"))
+    target.share_from(base, [name for name in TARGET_TABLES if name != "measurement"])
+    sources = jobs.sources(spark, folder)
+
+    def stream_all() -> int:
+        stream = read_lab_results_stream(spark, sources.paths["lab_results"])
+        stream_measurements(stream, target, sources, scratch_path(spark, "stream")).awaitTermination()
+        return target.row_count("measurement")
+
+    rows = stream_all()
+    assert rows > 0
+    target.empty("measurement")
+    assert stream_all() == rows
+    assert stream_all() == 2 * rows
+    assert target.table("measurement").select("measurement_id").distinct().count() == 2 * rows
