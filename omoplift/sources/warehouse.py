@@ -145,11 +145,16 @@ class Warehouse:
         self._commit(name, [])
 
     def reload(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table and empty the tables that depend on it."""
-        written = self.overwrite(name, df)
+        """Replace a table and empty the tables that depend on it.
+
+        The new rows are written first and become the table last, so a run stopped in between never leaves dependants
+        that point at rows of another version.
+        """
+        part, _ = self._write_part(name, df)
         for dependant in DEPENDANTS.get(name, []):
             self.empty(dependant)
-        return written
+        self._commit(name, [part])
+        return self._read_part(name, part)
 
     def _read_part(self, name: str, part: str) -> DataFrame:
         schema = self.schemas[name]
