@@ -3,13 +3,16 @@
 Every distinct text puts its sketches into buckets. A bucket may hold a large group of copies, so its texts are not
 compared with each other but with one of them, the hub: the text that meets most others over all buckets, which for a
 set of edited copies is the original. Texts that the links found so far already join need no comparison. Buckets that
-still hold texts of different classes take their next hub, until a round over all of them finds no new link.
+still hold texts of different classes take their next hub, until a round over all of them finds no new link. What is
+left then are texts that no hub stands for. Bitmaps of their shingles, and the number of shingles that no other text
+has, bound how similar two of them can be; the pairs that these bounds allow are compared one by one, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from omoplift.llm.order_minhash import aligned_similarity, labelled_shingles, sk
 from omoplift.llm.tables import prepare, text_or_empty
 
 SIMILARITY = 0.8
+# 64-bit words of the bitmap that marks which shingles a text has.
+MARKS = 32
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -65,17 +70,57 @@ def shared_buckets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return shared.drop("size").join(popular, "node").checkpoint()
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap in which every shingle sets one bit."""
+    bits = np.zeros(MARKS * 64, dtype=bool)
+    bits[shingles % np.uint64(MARKS * 64)] = True
+    return np.packbits(bits).view("int64")
+
+
 def _shingle_table(docs: DataFrame, nodes: DataFrame, text_col: str) -> DataFrame:
-    """node and its labelled shingles, for the given nodes."""
+    """node, its labelled shingles and their bitmap, for the given nodes."""
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"],
-                                "shingles": [labelled_shingles(t).view("int64") for t in batch["text"]]})
+            shingles = [labelled_shingles(t) for t in batch["text"]]
+            yield pd.DataFrame({"node": batch["node"], "shingles": [s.view("int64") for s in shingles],
+                                "marks": [_marks(s) for s in shingles]})
 
     texts = docs.select(_node(text_col).alias("node"), text_or_empty(text_col).alias("text"))
     return (texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-            .mapInPandas(shingled, "node long, shingles array<long>").checkpoint())
+            .mapInPandas(shingled, "node long, shingles array<long>, marks array<long>").checkpoint())
+
+
+def _with_labels(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    return buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _unmet_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs hub, node of texts that share a bucket but no class and may reach `similarity`.
+
+    Two texts have at most as many shingles in common as either of them has in common with any text looked at here, and
+    a text lacks at least one shingle of the other for every bit that is set in the other's bitmap only.
+    """
+    member = _with_labels(buckets, labels)
+    mixed = member.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    member = member.join(mixed, "bucket", "left_semi").select("bucket", "node", "label").checkpoint()
+    texts = texts.join(member.select("node").distinct(), "node", "left_semi")
+    lone = (texts.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+            .agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).filter("texts = 1")
+            .groupBy("node").agg(F.count(F.lit(1)).alias("lone")))
+    sizes = texts.select("node", "marks", F.size("shingles").alias("size")).join(lone, "node", "left").select(
+        "node", "marks", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
+    # The slack covers rounding only.
+    able = member.join(sizes.filter(F.col("common") >= similarity * F.col("size") - 1e-6), "node").checkpoint()
+    other = able.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "marks", "size", "common")])
+    needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    only = lambda one, two: sum(F.bit_count(F.get(one, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(two, F.lit(i)))))
+                                for i in range(MARKS))
+    return (able.join(other, "bucket").filter(F.col("label") < F.col("other_label"))
+            .filter(F.least("common", "other_common") >= needed)
+            .filter(F.col("size") - only("marks", "other_marks") >= needed)
+            .filter(F.col("other_size") - only("other_marks", "marks") >= needed)
+            .select(F.col("other_node").alias("hub"), "node").distinct())
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text") -> DataFrame:
@@ -83,31 +128,37 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str
     spark = docs.sparkSession
     prepare(spark)
     buckets = shared_buckets(docs, text_col)
-    shingles = _shingle_table(docs, buckets.select("node").distinct(), text_col)
+    texts = _shingle_table(docs, buckets.select("node").distinct(), text_col)
+    shingles = texts.select("node", "shingles")
 
     @F.pandas_udf("double")
     def aligned(ones: pd.Series, others: pd.Series) -> pd.Series:
         return pd.Series([aligned_similarity(a.view("uint64"), b.view("uint64"), similarity)
                           for a, b in zip(ones, others, strict=True)], dtype="float64")
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs hub, node that are similar enough, as links a, b."""
+        return (pairs.join(shingles, "node").withColumnRenamed("shingles", "one")
+                .join(shingles.withColumnRenamed("node", "hub"), "hub")
+                .filter(aligned("one", "shingles") > 0).select(F.col("hub").alias("a"), F.col("node").alias("b"))
+                .checkpoint())
+
     links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, label long")
     while True:
-        member = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        member = _with_labels(buckets, labels)
         hubs = member.groupBy("bucket").agg(F.max(F.struct("popularity", "node", "label")).alias("hub"), F.min("label")
                                             .alias("low"), F.max("label").alias("high")).filter("low < high")
         hubs = hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.label").alias("hub_label")).checkpoint()
-        pairs = member.join(hubs, "bucket").filter("label != hub_label").select("hub", "node").distinct()
-        found = (pairs.join(shingles, "node").withColumnRenamed("shingles", "one")
-                 .join(shingles.withColumnRenamed("node", "hub"), "hub")
-                 .filter(aligned("one", "shingles") > 0).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                 .checkpoint())
+        found = linked(member.join(hubs, "bucket").filter("label != hub_label").select("hub", "node").distinct())
+        # A hub has met all texts of its bucket; the bucket goes on without it, if it still needs to.
+        buckets = buckets.join(hubs.select("bucket", "hub"), "bucket").filter("node != hub").drop("hub").checkpoint()
         if found.isEmpty():
-            return labels
+            break
         links = links.unionByName(found)
         labels = connected(links)
-        # A hub has met all texts of its bucket; the bucket goes on without it, if it still needs to.
-        buckets = (buckets.join(hubs.select("bucket", "hub"), "bucket").filter("node != hub").drop("hub").checkpoint())
+    found = linked(_unmet_pairs(buckets, labels, texts, similarity))
+    return labels if found.isEmpty() else connected(links.unionByName(found))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text",

@@ -16,6 +16,7 @@ from omoplift.llm import (fingerprints, line_dedup, near_duplicates, quality, se
 from omoplift.llm.cuckoo import CuckooFilter
 from omoplift.llm.example_pages import example_pages
 from omoplift.llm.main_text import extract_main_text, train
+from omoplift.llm.order_minhash import aligned_similarity, labelled_shingles
 from omoplift.llm.page_blocks import page_blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, k1 string, size int"
@@ -183,3 +184,24 @@ def test_main_text_of_held_out_and_broken_pages(spark):
     pages = spark.createDataFrame([(1, page), (2, None), (3, "<p"), (4, "<div class='>")], "page_id long, html string")
     out = {r["page_id"]: r["text"] for r in extract_main_text(pages, model).collect()}
     assert out[1] == "A & B One two three Four" and out[2] == ""
+
+
+def test_no_link_is_lost_among_copies_near_the_threshold(spark):
+    """Copies with one or two changed words each, around 0.8 similar: classes equal those of comparing all pairs."""
+    r, base, texts = random.Random(4), prose(3, 64).split(), []
+    for _ in range(150):
+        words = list(base)
+        for at in r.sample(range(5, 59), 2):
+            words[at] = r.choice(["one", "two", "three"])
+        texts.append(" ".join(words))
+    shingles = [labelled_shingles(t) for t in texts]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and aligned_similarity(shingles[i], shingles[j], 0.8):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {row["doc_id"]: row["class_id"] for row in near_duplicates.near_duplicate_classes(df).collect()}
+    assert 1 < len(set(label)) < len(texts)
+    assert out == dict(enumerate(label))
