@@ -11,12 +11,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omoplift.plans import clinical, extracts, pipeline, reports
+from omoplift.plans import clinical, derived, extracts, pipeline, reports
 from omoplift.plans import terminology as term
-from omoplift.schemas import TARGET_TABLES
+from omoplift.schemas import DERIVED_SCHEMAS, SOURCE_SCHEMAS, TARGET_TABLES
 from omoplift.session import scratch_path
 from omoplift.sources.fs import Store
-from omoplift.sources.tables import Sources, read_sources
+from omoplift.sources.tables import Sources, conform, read_sources
 from omoplift.sources.warehouse import Warehouse
 from omoplift.streaming.lab_volume import DAILY_VOLUME, stream_daily_volume
 from omoplift.streaming.lab_volume import TABLE as VOLUME_TABLE
@@ -432,6 +432,40 @@ def diagnosis_drop_report(spark: SparkSession, source_dir: str) -> DataFrame:
         term.condition_status_lookup(concept, rel), t.table("visit_occurrence"))
 
 
+# ------------------------------------------------------------------ tables derived from the loaded tables
+
+
+def _write_derived(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    return Warehouse(spark, scratch_path(spark, table), schemas=DERIVED_SCHEMAS).overwrite(table, rows)
+
+
+def build_observation_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the observation_period table: the span over which each person has any clinical record."""
+    t = _tables(spark, source_dir)
+    rows = derived.observation_periods(t.table("person"), t.table("visit_occurrence"), t.table("condition_occurrence"),
+                                       t.table("procedure_occurrence"), t.table("measurement"))
+    return _write_derived(spark, "observation_period", rows)
+
+
+def build_condition_eras(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the condition_era table: spans in which a person keeps having the same condition."""
+    condition = _tables(spark, source_dir).table("condition_occurrence")
+    return _write_derived(spark, "condition_era", derived.condition_eras(condition))
+
+
+def load_visit_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the visit_detail table: the unit segments of every loaded visit."""
+    visit = _tables(spark, source_dir).table("visit_occurrence")
+    return _write_derived(spark, "visit_detail", derived.visit_details(sources(spark, source_dir).rum, visit))
+
+
+def incremental_person_gender_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons whose sex code changed with the segments that arrived after the person load."""
+    late = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/rum_update.parquet"), SOURCE_SCHEMAS["rum"])
+    return derived.outdated_genders(load_person(spark, source_dir), sources(spark, source_dir).rum, late,
+                                    gender_lookup(spark, source_dir))
+
+
 # ------------------------------------------------------------------ reports over the sources
 
 

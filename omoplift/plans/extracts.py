@@ -18,16 +18,23 @@ def birth_dates(rss: DataFrame) -> DataFrame:
     return rss.groupBy("idpat").agg(F.min("ddn").alias("ddn"))
 
 
-def patients(rum: DataFrame, rss: DataFrame) -> DataFrame:
-    """One row per patient found in the unit segments: sex of the first segment and earliest birth date.
+def patient_sex(rum: DataFrame) -> DataFrame:
+    """Sex code of each patient's first unit segment.
 
     A segment's date is the earlier non-null of its two dates; segments with neither come last, and ties go to
-    the smallest sex code. Patients present only in the stay summaries are not included.
+    the smallest sex code.
     """
     segments = rum.select("idpat", F.least("rumdentree", "rumdsortie").alias("__date"), "rumsexe")
     first = first_by(segments, ["idpat"], [By("__date"), By("rumsexe")], ["rumsexe"])
-    coded = first.select("idpat", decode_sex("rumsexe").alias("sexe"))
-    return coded.join(birth_dates(rss), "idpat", "left").select("idpat", "sexe", "ddn")
+    return first.select("idpat", decode_sex("rumsexe").alias("sexe"))
+
+
+def patients(rum: DataFrame, rss: DataFrame) -> DataFrame:
+    """One row per patient found in the unit segments: sex of the first segment and earliest birth date.
+
+    Patients present only in the stay summaries are not included.
+    """
+    return patient_sex(rum).join(birth_dates(rss), "idpat", "left").select("idpat", "sexe", "ddn")
 
 
 def stay_bounds(rss: DataFrame, excluded: DataFrame) -> DataFrame:

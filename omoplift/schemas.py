@@ -142,6 +142,27 @@ TARGET_SCHEMAS: dict[str, StructType] = {
 # Table order used by the load reports.
 TARGET_TABLES = list(TARGET_SCHEMAS)
 
+# Tables built from a loaded target, kept in a store of their own.
+DERIVED_SCHEMAS: dict[str, StructType] = {
+    "observation_period": _schema(
+        "observation_period_id bigint, person_id bigint, observation_period_start_date date, "
+        "observation_period_end_date date, period_type_concept_id bigint"
+    ),
+    "condition_era": _schema(
+        "condition_era_id bigint, person_id bigint, condition_concept_id bigint, condition_era_start_date date, "
+        "condition_era_end_date date, condition_occurrence_count bigint"
+    ),
+    "visit_detail": _schema(
+        "visit_detail_id bigint, person_id bigint, visit_detail_concept_id bigint, visit_detail_start_date date, "
+        "visit_detail_start_datetime timestamp_ntz, visit_detail_end_date date, "
+        "visit_detail_end_datetime timestamp_ntz, visit_detail_type_concept_id bigint, provider_id bigint, "
+        "care_site_id bigint, visit_detail_source_value string, visit_detail_source_concept_id bigint, "
+        "admitted_from_concept_id bigint, admitted_from_source_value string, discharged_to_source_value string, "
+        "discharged_to_concept_id bigint, preceding_visit_detail_id bigint, parent_visit_detail_id bigint, "
+        "visit_occurrence_id bigint"
+    ),
+}
+
 # Reloading a table empties the tables whose rows point into it.
 DEPENDANTS: dict[str, list[str]] = {
     "person": ["visit_occurrence", "condition_occurrence", "procedure_occurrence", "measurement"],
