@@ -101,7 +101,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, good: Column, max_rows: i
     """Fit on up to `max_rows` labelled documents. `good` is a condition on `labels`; null counts as not good.
 
     An id labelled more than once is good only if all its labels are. Where documents repeat an id, at most twice
-    `max_rows` of them are used.
+    `max_rows` of them are used. One task fits the model on this bounded sample, and only its weights come back.
     """
     ids = labels.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("__id")).agg(
         F.min(F.coalesce(good, F.lit(False))).alias("__good"))
@@ -113,11 +113,21 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, good: Column, max_rows: i
             rows = [text_figures(t) for t in batch["text"]]
             yield pd.DataFrame({"good": batch["__good"], "figures": [r[0] for r in rows], "words": [r[1] for r in rows]})
 
-    found = labelled.select("text", "__good").mapInPandas(
-        figures, "good boolean, figures array<double>, words array<long>").limit(2 * max_rows).toPandas()
-    width = len(text_figures("")[0])
-    return TextModel.fit(np.array(found["figures"].tolist()).reshape(len(found), width), list(found["words"]),
-                         found["good"].to_numpy(dtype=bool))
+    def fitted(batches):
+        if held := [batch for batch in batches if len(batch)]:
+            rows = pd.concat(held)
+            model = TextModel.fit(np.array(rows["figures"].tolist()), list(rows["words"]), rows["good"].to_numpy(dtype=bool))
+            yield pd.DataFrame([vars(model)])
+
+    sample = labelled.select("text", "__good").mapInPandas(
+        figures, "good boolean, figures array<double>, words array<long>").limit(2 * max_rows)
+    model = sample.mapInPandas(fitted, "mean array<double>, scale array<double>, signs array<long>, "
+                                       "weights array<double>, intercept double").collect()
+    if not model:
+        return TextModel.fit(np.zeros((0, len(text_figures("")[0]))), [], np.zeros(0, dtype=bool))
+    *arrays, intercept = model[0]
+    mean, scale, signs, weights = map(np.array, arrays)
+    return TextModel(mean, scale, signs.astype(np.int64), weights, intercept)
 
 
 def _pull(groups: DataFrame, rate: str, size: str, toward: float) -> float:
