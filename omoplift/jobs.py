@@ -11,7 +11,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omoplift.plans import clinical, derived, extracts, pipeline, reports
+from omoplift.plans import clinical, derived, extracts, hierarchy, pipeline, reports
 from omoplift.plans import terminology as term
 from omoplift.schemas import DERIVED_SCHEMAS, SOURCE_SCHEMAS, TARGET_TABLES
 from omoplift.session import scratch_path
@@ -459,6 +459,14 @@ def load_visit_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_derived(spark, "visit_detail", derived.visit_details(sources(spark, source_dir).rum, visit))
 
 
+def condition_counts_with_descendants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the concept_ancestor table; conditions and persons per concept together with all more specific ones."""
+    s = sources(spark, source_dir)
+    ancestors = _write_derived(spark, "concept_ancestor",
+                               hierarchy.concept_ancestors(s.vocab_concept, s.vocab_concept_relationship))
+    return hierarchy.condition_counts(_tables(spark, source_dir).table("condition_occurrence"), ancestors, s.vocab_concept)
+
+
 def incremental_person_gender_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons whose sex code changed with the segments that arrived after the person load."""
     late = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/rum_update.parquet"), SOURCE_SCHEMAS["rum"])

@@ -33,6 +33,7 @@ from omoplift.schemas import (
     VISIT_FROM_EHR,
     VISIT_OCCURRENCE,
 )
+from omoplift.session import ensure_checkpoint_dir
 from omoplift.sources.tables import Sources
 from omoplift.sources.warehouse import Warehouse
 
@@ -143,15 +144,20 @@ def with_predecessors(visits: DataFrame) -> DataFrame:
 
 
 def load_visit_occurrence(warehouse: Warehouse, sources: Sources, reload: bool = False,
-                          skip_existing: bool = False, resolve_modes: bool = False) -> DataFrame:
+                          skip_existing: bool = False, resolve_modes: bool = False,
+                          bounds: DataFrame | None = None) -> DataFrame:
     """One inpatient visit per stay, linked to its person and previous visit; returns the rows appended.
 
     Fails before writing on a null or repeated stay id. Without reload every stay is appended again unless
     `skip_existing`, which appends only stays not loaded yet. Predecessors are recomputed for the whole table,
     which is then written as a new version. `resolve_modes` also fills the admission and discharge concept ids.
+    `bounds` are the stay bounds, if the caller has them already.
     """
-    bounds = extracts.stay_bounds(sources.rss, sources.excluded_stays)
-    visits = extracts.visits_extract(bounds, extracts.segment_first_last(sources.rum))
+    ensure_checkpoint_dir(warehouse.spark)
+    if bounds is None:
+        bounds = extracts.stay_bounds(sources.rss, sources.excluded_stays)
+    # Written once, for the key check and the load.
+    visits = extracts.visits_extract(bounds, extracts.segment_first_last(sources.rum)).checkpoint()
     require_unique_key(visits, "sej", "visit load")
     lookups = None
     if resolve_modes:
@@ -175,8 +181,10 @@ def load_visit_occurrence(warehouse: Warehouse, sources: Sources, reload: bool =
 # ------------------------------------------------------------------ conditions and procedures
 
 
-def _diagnoses_with_visits(sources: Sources, visit: DataFrame) -> DataFrame:
-    bounds = extracts.stay_bounds(sources.rss, sources.excluded_stays)
+def diagnoses_with_visits(sources: Sources, visit: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Diagnoses of loaded visits, the input of both the condition and the procedure load."""
+    if bounds is None:
+        bounds = extracts.stay_bounds(sources.rss, sources.excluded_stays)
     diagnoses = extracts.diagnoses_extract(bounds, sources.rum, sources.diag)
     visits = visit.select(F.col("visit_source_value").alias("sej"), "visit_occurrence_id", "person_id")
     return diagnoses.join(visits, "sej")
@@ -231,10 +239,12 @@ def _fact_base(warehouse: Warehouse, table: str, id_col: str, reload: bool) -> i
     return 0 if reload else id_base(warehouse.table(table), id_col)
 
 
-def load_condition_occurrence(warehouse: Warehouse, sources: Sources, reload: bool = False) -> DataFrame:
+def load_condition_occurrence(warehouse: Warehouse, sources: Sources, reload: bool = False,
+                              diagnoses: DataFrame | None = None) -> DataFrame:
     """Conditions for every diagnosis of a loaded visit; returns the rows appended. Never deduplicated."""
     concept, rel = warehouse.table("concept"), warehouse.table("concept_relationship")
-    diagnoses = _diagnoses_with_visits(sources, warehouse.table("visit_occurrence"))
+    if diagnoses is None:
+        diagnoses = diagnoses_with_visits(sources, warehouse.table("visit_occurrence"))
     rows = condition_rows(diagnoses, term.cim10_crosswalk(concept, rel), term.condition_status_lookup(concept, rel))
     base = _fact_base(warehouse, "condition_occurrence", "condition_occurrence_id", reload)
     numbered = assign_ids(rows, "condition_occurrence_id",
@@ -242,10 +252,12 @@ def load_condition_occurrence(warehouse: Warehouse, sources: Sources, reload: bo
     return _write(warehouse, "condition_occurrence", numbered, reload)
 
 
-def load_procedure_occurrence(warehouse: Warehouse, sources: Sources, reload: bool = False) -> DataFrame:
+def load_procedure_occurrence(warehouse: Warehouse, sources: Sources, reload: bool = False,
+                              diagnoses: DataFrame | None = None) -> DataFrame:
     """Procedures for every diagnosis of a loaded visit whose code maps to a Procedure; returns rows appended."""
     concept, rel = warehouse.table("concept"), warehouse.table("concept_relationship")
-    diagnoses = _diagnoses_with_visits(sources, warehouse.table("visit_occurrence"))
+    if diagnoses is None:
+        diagnoses = diagnoses_with_visits(sources, warehouse.table("visit_occurrence"))
     rows = procedure_rows(diagnoses, term.cim10_crosswalk(concept, rel))
     base = _fact_base(warehouse, "procedure_occurrence", "procedure_occurrence_id", reload)
     numbered = assign_ids(rows, "procedure_occurrence_id",

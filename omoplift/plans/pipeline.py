@@ -7,12 +7,15 @@ terminology and person loads skip what exists, and reload mode replaces the clin
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omoplift.plans import clinical
+from omoplift.plans import clinical, extracts
 from omoplift.plans import terminology as term
 from omoplift.schemas import DEFAULT_REVERSE_RELATIONSHIP, TARGET_TABLES
+from omoplift.session import ensure_checkpoint_dir
 from omoplift.sources.tables import Sources
 from omoplift.sources.warehouse import Warehouse
 
@@ -45,9 +48,20 @@ def run_pipeline(sources: Sources, warehouse: Warehouse, steps=ALL_STEPS, trunca
     """Run the chosen steps in order; clinical steps reload when `truncate`, else append.
 
     `terminology_steps` narrows the terminology load (for example to the gender vocabulary only). The first failing
-    step raises and later steps do not run.
+    step raises and later steps do not run. Stay bounds and the diagnoses of loaded visits are written once for all
+    steps that read them.
     """
     run = PipelineRun()
+    ensure_checkpoint_dir(warehouse.spark)
+
+    @cache
+    def bounds() -> DataFrame:
+        return extracts.stay_bounds(sources.rss, sources.excluded_stays).checkpoint()
+
+    @cache
+    def diagnoses() -> DataFrame:
+        return clinical.diagnoses_with_visits(sources, warehouse.table("visit_occurrence"), bounds()).checkpoint()
+
     for step in steps:
         if step == "terminology":
             out = term.run_terminology(warehouse, sources, terminology_steps, reverse)
@@ -55,7 +69,13 @@ def run_pipeline(sources: Sources, warehouse: Warehouse, steps=ALL_STEPS, trunca
             for table in ("concept", "vocabulary", "source_to_concept_map", "concept_relationship"):
                 run.appended[table].append(out[table])
         elif step in _CLINICAL:
-            run.appended[step].append(_CLINICAL[step](warehouse, sources, reload=truncate))
+            shared = {}
+            if step == "visit_occurrence":
+                shared = {"bounds": bounds()}
+                diagnoses.cache_clear()
+            elif step in ("condition_occurrence", "procedure_occurrence"):
+                shared = {"diagnoses": diagnoses()}
+            run.appended[step].append(_CLINICAL[step](warehouse, sources, reload=truncate, **shared))
         else:
             raise ValueError(f"unknown step {step}")
     return run

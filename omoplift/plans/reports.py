@@ -14,6 +14,7 @@ from omoplift.functions import month_start, unit_spelling_key
 from omoplift.operators import bounded_broadcast, key_violations
 from omoplift.plans.terminology import DIAGNOSTIC_TYPE_CODES, LOCAL_VOCABULARIES
 from omoplift.schemas import DEATH_DISCHARGE_MODE, LOCAL_CONCEPT_FLOOR, MAPS_TO
+from omoplift.session import ensure_checkpoint_dir
 
 ACCEPTED_TYPES = [code for code, _ in DIAGNOSTIC_TYPE_CODES]
 
@@ -313,12 +314,21 @@ def birth_date_conflicts(rss: DataFrame) -> DataFrame:
 
 
 def duplicate_source_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct rows and repeats per table (nulls equal nulls, NaN equals NaN)."""
+    """Rows, distinct rows and repeats per table (nulls equal nulls, NaN equals NaN).
+
+    Rows are told apart by a hash, so only those whose hash occurs again are shuffled and compared in full.
+    """
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-        parts.append(per_row.agg(F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-                     .select(F.lit(name).alias("table_name"), "n_rows", "n_distinct"))
+        ensure_checkpoint_dir(df.sparkSession)
+        hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+        per_hash = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        again = bounded_broadcast(per_hash.filter("n > 1").select("__hash"))
+        compared = hashed.join(again, "__hash", "left_semi").select(df.columns).distinct()
+        counted = per_hash.select(F.col("n").alias("n_rows"), F.when(F.col("n") == 1, 1).otherwise(0).alias("n_distinct"))
+        parts.append(counted.unionByName(compared.select(F.lit(0).alias("n_rows"), F.lit(1).alias("n_distinct")))
+                     .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_distinct").alias("n_distinct"))
+                     .select(F.lit(name).alias("table_name"), "n_rows", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

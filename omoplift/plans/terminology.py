@@ -170,11 +170,10 @@ def _validity(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ vocabularies
 
 
-def descriptors(spark: SparkSession, vocabulary_ids: list[str] | None = None) -> DataFrame:
-    """Descriptor rows of the given local vocabularies (all seven by default), with their position."""
-    chosen = [v for v in LOCAL_VOCABULARIES if vocabulary_ids is None or v.vocabulary_id in vocabulary_ids]
+def descriptors(spark: SparkSession, vocabularies: list[LocalVocabulary]) -> DataFrame:
+    """Descriptor rows of the given local vocabularies, with their position."""
     rows = [(i, v.vocabulary_id, v.vocabulary_name, VOCABULARY_REFERENCE, VOCABULARY_VERSION)
-            for i, v in enumerate(chosen)]
+            for i, v in enumerate(vocabularies)]
     schema = StructType([StructField("position", IntegerType())] + VOCABULARY_DESCRIPTOR.fields)
     return spark.createDataFrame(rows, schema)
 
@@ -188,7 +187,7 @@ def new_metadata_concepts(concept: DataFrame, descriptor_rows: DataFrame) -> Dat
     existing = concept.filter(F.col("vocabulary_id") == METADATA_VOCABULARY).select("concept_code")
     fresh = new_rows(descriptor_rows, existing, [("vocabulary_id", "concept_code")])
     base = concept_id_base(concept)
-    # At most seven rows: the ranking window is over literal descriptors.
+    # A few rows: the ranking window is over literal descriptors.
     rank = F.row_number().over(Window.orderBy("position"))
     numbered = fresh.withColumn("concept_id", (F.lit(base) + 2 * rank - 1).cast("long"))
     return _validity(numbered.select(
@@ -212,13 +211,13 @@ def vocabulary_rows(concept: DataFrame, vocabulary: DataFrame, descriptor_rows:
                          "vocabulary_concept_id")
 
 
-def register_vocabularies(warehouse: Warehouse, vocabulary_ids: list[str] | None = None
+def register_vocabularies(warehouse: Warehouse, vocabularies: list[LocalVocabulary] | None = None
                           ) -> tuple[DataFrame, DataFrame]:
     """Append metadata concepts and vocabulary rows for the given local vocabularies (all seven by default).
 
     Returns (metadata concepts appended, vocabulary rows appended).
     """
-    desc = descriptors(warehouse.spark, vocabulary_ids)
+    desc = descriptors(warehouse.spark, LOCAL_VOCABULARIES if vocabularies is None else vocabularies)
     meta = warehouse.append("concept", new_metadata_concepts(warehouse.table("concept"), desc))
     rows = vocabulary_rows(warehouse.table("concept"), warehouse.table("vocabulary"), desc)
     return meta, warehouse.append("vocabulary", rows)
@@ -248,12 +247,6 @@ def new_local_concepts(concept: DataFrame, source_rows: DataFrame, vocab: LocalV
     ))
 
 
-def register_concepts(warehouse: Warehouse, sources: Sources, vocabulary_id: str) -> DataFrame:
-    vocab = VOCABULARIES_BY_ID[vocabulary_id]
-    rows = new_local_concepts(warehouse.table("concept"), vocab.source_rows(sources), vocab)
-    return warehouse.append("concept", rows)
-
-
 # ------------------------------------------------------------------ mapping sheets
 
 
@@ -330,6 +323,28 @@ def load_mappings(warehouse: Warehouse, clean_sheet: DataFrame, vocabulary_id: s
     return stcm, edges
 
 
+# ------------------------------------------------------------------ a caller's own vocabulary
+
+
+def load_own_vocabulary(warehouse: Warehouse, sources: Sources, vocabulary: LocalVocabulary,
+                        sheet: DataFrame | None = None) -> DataFrame:
+    """Load a vocabulary of the caller's: its descriptor, the codes its `rows` give, and their targets in `sheet`.
+
+    The sheet is checked before anything is written, and a second run adds nothing. Returns one row per code: its
+    concept and its mapped target (the smallest of several), null without one.
+    """
+    clean = None if sheet is None else clean_mapping_sheet(sheet)
+    register_vocabularies(warehouse, [vocabulary])
+    warehouse.append("concept", new_local_concepts(warehouse.table("concept"), vocabulary.source_rows(sources), vocabulary))
+    if clean is not None:
+        load_mappings(warehouse, clean, vocabulary.vocabulary_id)
+    codes = warehouse.table("concept").filter(is_local_concept() & (F.col("vocabulary_id") == vocabulary.vocabulary_id))
+    targets = warehouse.table("source_to_concept_map").groupBy(F.col("source_concept_id").alias("concept_id")).agg(
+        F.min("target_concept_id").alias("target_concept_id"))
+    return codes.join(targets, "concept_id", "left").select(
+        "concept_id", "concept_code", "concept_name", "domain_id", "concept_class_id", "target_concept_id")
+
+
 # ------------------------------------------------------------------ whole loads
 
 
@@ -446,7 +461,7 @@ def run_terminology(warehouse: Warehouse, sources: Sources, steps=None,
     descriptor_ids = [v for kind, v in loads if kind == "descriptor"]
     vocab = warehouse.spark.createDataFrame([], VOCABULARY)
     if descriptor_ids:
-        desc = descriptors(warehouse.spark, descriptor_ids)
+        desc = descriptors(warehouse.spark, [v for v in LOCAL_VOCABULARIES if v.vocabulary_id in descriptor_ids])
         vocab = warehouse.append("vocabulary", vocabulary_rows(warehouse.table("concept"),
                                                                warehouse.table("vocabulary"), desc))
     stcm = warehouse.spark.createDataFrame([], SOURCE_TO_CONCEPT_MAP)

@@ -152,6 +152,9 @@ DERIVED_SCHEMAS: dict[str, StructType] = {
         "condition_era_id bigint, person_id bigint, condition_concept_id bigint, condition_era_start_date date, "
         "condition_era_end_date date, condition_occurrence_count bigint"
     ),
+    "concept_ancestor": _schema(
+        "ancestor_concept_id bigint, descendant_concept_id bigint, min_levels_of_separation int"
+    ),
     "visit_detail": _schema(
         "visit_detail_id bigint, person_id bigint, visit_detail_concept_id bigint, visit_detail_start_date date, "
         "visit_detail_start_datetime timestamp_ntz, visit_detail_end_date date, "

@@ -64,6 +64,11 @@ class Store:
             return False
         return bool(fs.rename(src, dst))
 
+    def delete_folder(self, path: str) -> None:
+        """Delete a folder with all it holds; only for folders the caller made itself."""
+        fs, jpath = self._resolve(path)
+        fs.delete(jpath, True)
+
     def delete(self, path: str) -> None:
         fs, jpath = self._resolve(path)
         fs.delete(jpath, False)

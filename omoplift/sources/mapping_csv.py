@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omoplift.functions import clean_cell
 from omoplift.schemas import SOURCE_SCHEMAS
+from omoplift.sources.fs import Store
 
 SHEET_COLUMNS = [f.name for f in SOURCE_SCHEMAS["mapping_sheet"].fields]
 
@@ -19,8 +17,7 @@ def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
     Every cell is read as text, exactly as in the file; `clean_mapping_sheet` cleans and types it.
     A missing file raises; a sheet with no rows gives an empty frame.
     """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
+    if not Store(spark).exists(path):
         raise FileNotFoundError(path)
     raw = (spark.read.option("header", True).option("encoding", "UTF-8")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -33,8 +30,3 @@ def read_mapping_csv(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"mapping sheet {path} lacks columns {missing}")
     return raw.select([F.col(f"`{by_clean_name[c]}`").cast("string").alias(c) for c in SHEET_COLUMNS])
-
-
-def clean_sheet_columns(sheet: DataFrame) -> DataFrame:
-    """Apply the cell cleanup to every sheet column, keeping the target id as text."""
-    return sheet.select([clean_cell(c).alias(c) for c in SHEET_COLUMNS])

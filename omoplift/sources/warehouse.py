@@ -16,8 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from omoplift.schemas import DEPENDANTS, TARGET_SCHEMAS
@@ -36,8 +35,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.schemas = dict(schemas or TARGET_SCHEMAS)
         self.store = Store(spark)
-        # (table, rows) for every write made through this object, in order.
-        self.write_log: list[tuple[str, int]] = []
+        # Part folders written through this object and not removed since, with their table.
+        self._written: dict[str, str] = {}
         self.store.mkdirs(self.root)
 
     # ------------------------------------------------------------ manifest
@@ -97,14 +96,22 @@ class Warehouse:
 
     # ------------------------------------------------------------ writes
 
-    def _write_part(self, name: str, df: DataFrame) -> tuple[str, int]:
-        schema = self.schemas[name]
+    def _write_part(self, name: str, df: DataFrame) -> str:
         part = f"{self._table_dir(name)}/part-{uuid.uuid4().hex}"
-        observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        conform(df, schema).observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(part)
-        rows = int(observation.get.get("rows", 0))
-        self.write_log.append((name, rows))
-        return part, rows
+        self._written[part] = name
+        conform(df, self.schemas[name]).write.parquet(part)
+        return part
+
+    def remove_replaced_parts(self, sharing: list["Warehouse"] | None = None) -> None:
+        """Delete the part folders that this object wrote and that no table lists any more.
+
+        Name in `sharing` every store that took over tables of this one; parts they still list stay. Frames returned
+        by loads read the parts they wrote, so call this when none of a replaced version is in use.
+        """
+        listed = {part for store in [self, *(sharing or [])] for name in store.schemas for part in store.parts(name) or []}
+        for part in [p for p in self._written if p not in listed]:
+            self.store.delete_folder(part)
+            del self._written[part]
 
     def share_from(self, other: "Warehouse", names: list[str] | None = None) -> None:
         """Start tables from another store's current versions. Parts are never changed, so they can be shared."""
@@ -120,7 +127,7 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows; returns the rows written, read back from storage."""
-        part, _ = self._write_part(name, df)
+        part = self._write_part(name, df)
         self._commit(name, (self.parts(name) or []) + [part])
         return self._read_part(name, part)
 
@@ -131,13 +138,13 @@ class Warehouse:
         """
         if token in self.tokens(name):
             return False
-        part, _ = self._write_part(name, df)
+        part = self._write_part(name, df)
         self._commit(name, (self.parts(name) or []) + [part], self.tokens(name) | {token})
         return True
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table's rows; returns them, read back from storage."""
-        part, _ = self._write_part(name, df)
+        part = self._write_part(name, df)
         self._commit(name, [part])
         return self._read_part(name, part)
 
@@ -150,7 +157,7 @@ class Warehouse:
         The new rows are written first and become the table last, so a run stopped in between never leaves dependants
         that point at rows of another version.
         """
-        part, _ = self._write_part(name, df)
+        part = self._write_part(name, df)
         for dependant in DEPENDANTS.get(name, []):
             self.empty(dependant)
         self._commit(name, [part])
