@@ -1,7 +1,7 @@
 """Quality of documents by hierarchical empirical Bayes.
 
-A logistic model reads each document: shares of kinds of characters, repetition, and words that labelled documents
-mark as signs of good or bad text. Its evidence is added up per site and per part of a site. A site's share of good
+A logistic model reads each document: shares of kinds of characters, repetition, and words and beginnings of words that
+labelled documents mark as signs of good or bad text. Beginnings stand for words whose endings vary. Its evidence is added up per site and per part of a site. A site's share of good
 documents is shrunk toward the global share, and a part's toward its site's, the more so the fewer documents there
 are; how strongly follows from how much sites differ at all. The odds of a document are then moved by how its part
 compares with the whole.
@@ -9,7 +9,7 @@ compares with the whole.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,16 +23,19 @@ from omoplift.operators import bounded_broadcast
 # Labelled documents that the logistic model is fitted on at most, taken by a hash of their id.
 TRAINING_ROWS = 8000
 _WORD_SLOTS = 1 << 20
-# A word counts as a sign when its share among good and bad documents differs by so many standard errors.
-_SIGN_ERRORS = 8.0
+# Bytes that make up the beginning of a word.
+_BEGINNING = 5
+# Signs taken up in the first step of a fit; each further step takes up to twice as many.
+_FIRST_SIGNS = 40
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"()-", b"!", b"|<>[]{}\\/=_~^", b"%$&#*@+", b"\n"]
 _CLASS_OF = np.full(256, len(_CLASSES), dtype=np.int64)
 for _i, _members in enumerate(_CLASSES):
     _CLASS_OF[list(_members)] = _i
 
 
-def text_figures(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Figures of a whole text, most of them shares, and the slots of its distinct words."""
+def text_figures(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Figures of a whole text, most of them shares, the slots of its distinct words and beginnings of words, and the
+    slots' values: 1 for a word, the root of its share among all words for a beginning."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
     words = word_hashes(text)
     size, count = max(1, len(data)), max(1, len(words))
@@ -45,55 +48,98 @@ def text_figures(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     spaces = np.count_nonzero(is_space(data)) / size
     figures = [np.log1p(len(words)), len(distinct) / count, times.max(initial=0) / count, repeated, np.sqrt(spaces),
                min(30.0, size / count) / 10, float(len(words) == 0)]
-    return np.concatenate((shares, figures)), np.unique(distinct % np.uint64(_WORD_SLOTS)).astype(np.int64)
+    held = np.unique(distinct % np.uint64(_WORD_SLOTS))
+    begun, times = np.unique(word_hashes(text, _BEGINNING) % np.uint64(_WORD_SLOTS), return_counts=True)
+    slots = np.concatenate((held, begun + np.uint64(_WORD_SLOTS))).astype(np.int64)
+    return np.concatenate((shares, figures)), slots, np.concatenate((np.ones(len(held)), np.sqrt(times / count)))
+
+
+def _evidence(weight: np.ndarray, square: np.ndarray, good: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Per slot, minus the log of a bound on the chance that its documents are good as often as they are.
+
+    `weight` and `square` add up the slot's values and their squares, `good` and `expected` the values times what the
+    documents are and times what the model makes of them. The bound holds for any number of documents (Chernoff's).
+    """
+    share, chance = (np.clip(x / np.maximum(weight, 1e-12), 1e-9, 1 - 1e-9) for x in (good, expected))
+    apart = share * np.log(share / chance) + (1 - share) * np.log((1 - share) / (1 - chance))
+    return weight ** 2 / np.maximum(square, 1e-12) * apart
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """Logistic model over text figures and the presence of sign words."""
+    """Logistic model over text figures and signs: telling words and beginnings of words."""
 
     mean: np.ndarray
     scale: np.ndarray
     signs: np.ndarray
+    sign_scale: np.ndarray
     weights: np.ndarray
     intercept: float
 
     @classmethod
-    def fit(cls, figures: np.ndarray, words: list[np.ndarray], good: np.ndarray, penalty: float = 2.0) -> TextModel:
-        """Maximum likelihood with a quadratic penalty, by Newton's method. Needs at least one row of each kind to
-        learn from; otherwise the model knows only the share of good rows."""
+    def fit(cls, figures: np.ndarray, slots: list[np.ndarray], values: list[np.ndarray], good: np.ndarray,
+            penalty: float = 2.0, sign_penalty: float = 0.1) -> TextModel:
+        """Maximum likelihood with a quadratic penalty. Needs at least one row of each kind to learn from; otherwise the
+        model knows only the share of good rows.
+
+        Signs are taken up step by step. A slot becomes one when what the model does not explain yet about its documents
+        is less likely than one in the number of slots that three or more documents hold, so the bar follows from the labels at hand.
+        """
         rate = (good.sum() + 1) / (len(good) + 2)
+        none = np.zeros(0)
         if good.all() or not good.any():
-            return cls(np.zeros(1), np.ones(1), np.zeros(0, dtype=np.int64), np.zeros(0), float(np.log(rate / (1 - rate))))
-        words = [np.asarray(w, dtype=np.int64) for w in words]
-        held = [np.bincount(np.concatenate([w for w, g in zip(words, good, strict=True) if g == side]),
-                            minlength=_WORD_SLOTS) / (good == side).sum() for side in (False, True)]
-        share = held[0] * (1 - good.mean()) + held[1] * good.mean()
-        error = np.sqrt(share * (1 - share) * (1 / good.sum() + 1 / (~good).sum())) + 1e-12
-        signs = np.flatnonzero((np.abs(held[1] - held[0]) > _SIGN_ERRORS * error) & (share * len(good) >= 20))
-        mean, scale = figures.mean(axis=0), figures.std(axis=0) + 1e-6
-        model = cls(mean, scale, signs, np.zeros(0), 0.0)
-        x = np.column_stack((np.ones(len(good)), model._inputs(figures, words)))
-        weights, ridge = np.zeros(x.shape[1]), penalty * np.eye(x.shape[1])
-        ridge[0, 0] = 1e-6
-        for _ in range(30):
-            chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            step = np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + ridge, x.T @ (good - chance) - ridge @ weights)
-            weights += step
-            if np.abs(step).max() < 1e-6:
-                break
-        return cls(mean, scale, signs, weights[1:], float(weights[0]))
-
-    def _inputs(self, figures: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+            return cls(np.zeros(1), np.ones(1), none.astype(np.int64), none, none, float(np.log(rate / (1 - rate))))
+        row, slot, value = np.repeat(np.arange(len(good)), [len(s) for s in slots]), np.concatenate(slots), np.concatenate(values)
+        total = lambda x: np.bincount(slot, weights=x, minlength=2 * _WORD_SLOTS)
+        weight, square, good_weight = total(value), total(value ** 2), total(value * good[row])
+        scale = np.sqrt(square / np.maximum(np.bincount(slot, minlength=2 * _WORD_SLOTS), 1))
+        bar = np.log(max(1, np.count_nonzero((weight > 0) & (weight ** 2 >= 3 * square))))
+        model = cls(figures.mean(axis=0), figures.std(axis=0) + 1e-6, none.astype(np.int64), none, none, 0.0)
+        chance, step = np.full(len(good), good.mean()), _FIRST_SIGNS
+        while True:
+            evidence = _evidence(weight, square, good_weight, total(value * chance[row]))
+            evidence[model.signs] = 0
+            new = np.argsort(-evidence)[:step]
+            new = new[evidence[new] > bar]
+            if len(model.weights) and not len(new):
+                return model
+            signs = np.union1d(model.signs, new)
+            model = replace(model, signs=signs, sign_scale=scale[signs])
+            x = np.column_stack((np.ones(len(good)), model._inputs(figures, slots, values)))
+            ridge = np.full(x.shape[1], penalty)
+            ridge[0], ridge[x.shape[1] - len(signs):] = 1e-6, sign_penalty
+            weights = _logistic_weights(x, good, ridge)
+            model = replace(model, weights=weights[1:], intercept=float(weights[0]))
+            chance, step = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))), 2 * step
+
+    def _inputs(self, figures: np.ndarray, slots: list[np.ndarray], values: list[np.ndarray]) -> np.ndarray:
         z = np.clip((figures - self.mean) / self.scale, -8, 8)
-        present = np.array([np.isin(self.signs, w, assume_unique=True) for w in words], dtype=np.float64)
-        return np.column_stack((z, np.maximum(0, np.abs(z) - 2), present.reshape(len(words), -1)))
+        held = np.zeros((len(slots), len(self.signs)))
+        if len(self.signs):
+            row, slot = np.repeat(np.arange(len(slots)), [len(s) for s in slots]), np.concatenate(slots)
+            place = np.minimum(np.searchsorted(self.signs, slot), len(self.signs) - 1)
+            known = self.signs[place] == slot
+            held[row[known], place[known]] = np.concatenate(values)[known]
+            held /= self.sign_scale
+        return np.column_stack((z, np.maximum(0, np.abs(z) - 2), held))
 
     def log_odds(self, texts) -> np.ndarray:
         if not len(self.weights) or not len(texts):
             return np.full(len(texts), self.intercept)
-        figures, words = zip(*map(text_figures, texts), strict=True)
-        return self._inputs(np.array(figures), list(words)) @ self.weights + self.intercept
+        figures, slots, values = zip(*map(text_figures, texts), strict=True)
+        return self._inputs(np.array(figures), list(slots), list(values)) @ self.weights + self.intercept
+
+
+def _logistic_weights(x: np.ndarray, good: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """Weights of the columns of `x` under a quadratic penalty of `ridge` each, by Newton's method."""
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        step = np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + np.diag(ridge), x.T @ (good - chance) - ridge * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
 
 
 def fit_text_model(docs: DataFrame, labels: DataFrame, good: Column, max_rows: int = TRAINING_ROWS,
@@ -111,23 +157,25 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, good: Column, max_rows: i
     def figures(batches):
         for batch in batches:
             rows = [text_figures(t) for t in batch["text"]]
-            yield pd.DataFrame({"good": batch["__good"], "figures": [r[0] for r in rows], "words": [r[1] for r in rows]})
+            yield pd.DataFrame({"good": batch["__good"], "figures": [r[0] for r in rows], "slots": [r[1] for r in rows],
+                                "values": [r[2] for r in rows]})
 
     def fitted(batches):
         if held := [batch for batch in batches if len(batch)]:
             rows = pd.concat(held)
-            model = TextModel.fit(np.array(rows["figures"].tolist()), list(rows["words"]), rows["good"].to_numpy(dtype=bool))
+            model = TextModel.fit(np.array(rows["figures"].tolist()), list(rows["slots"]), list(rows["values"]),
+                                  rows["good"].to_numpy(dtype=bool))
             yield pd.DataFrame([vars(model)])
 
     sample = labelled.select("text", "__good").mapInPandas(
-        figures, "good boolean, figures array<double>, words array<long>").limit(2 * max_rows)
+        figures, "good boolean, figures array<double>, slots array<long>, values array<double>").limit(2 * max_rows)
     model = sample.mapInPandas(fitted, "mean array<double>, scale array<double>, signs array<long>, "
-                                       "weights array<double>, intercept double").collect()
+                                       "sign_scale array<double>, weights array<double>, intercept double").collect()
     if not model:
-        return TextModel.fit(np.zeros((0, len(text_figures("")[0]))), [], np.zeros(0, dtype=bool))
+        return TextModel.fit(np.zeros((0, len(text_figures("")[0]))), [], [], np.zeros(0, dtype=bool))
     *arrays, intercept = model[0]
-    mean, scale, signs, weights = map(np.array, arrays)
-    return TextModel(mean, scale, signs.astype(np.int64), weights, intercept)
+    mean, scale, signs, sign_scale, weights = map(np.array, arrays)
+    return TextModel(mean, scale, signs.astype(np.int64), sign_scale, weights, intercept)
 
 
 def _pull(groups: DataFrame, rate: str, size: str, toward: float) -> float:

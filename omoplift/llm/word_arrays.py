@@ -44,11 +44,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
-def _short(data: np.ndarray) -> np.ndarray:
+def _short(data: np.ndarray, first: int | None = None) -> np.ndarray:
     space = _IS_SPACE[data]
     inside = np.concatenate(([False], ~space, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    if first:
+        ends = np.minimum(ends, starts + first)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[data] * _POWER[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * _INVERSE_POWER[starts])
@@ -63,11 +65,14 @@ def _long_word(data: np.ndarray) -> np.ndarray:
     return value
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """The 64-bit hashes of the words of `text`, in order; none for a null or blank text."""
+def word_hashes(text: str | None, first: int | None = None) -> np.ndarray:
+    """The 64-bit hashes of the words of `text`, in order; none for a null or blank text.
+
+    With `first`, only so many bytes at the beginning of each word count.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
     if len(data) <= _CHUNK:
-        return _short(data) if len(data) else np.zeros(0, dtype=np.uint64)
+        return _short(data, first) if len(data) else np.zeros(0, dtype=np.uint64)
     cuts = np.flatnonzero(_IS_SPACE[data])
     out, start = [], 0
     while start < len(data):
@@ -77,10 +82,10 @@ def word_hashes(text: str | None) -> np.ndarray:
             if at < 0 or cuts[at] < start:  # no white space within the chunk: one very long word
                 after = np.searchsorted(cuts, end)
                 end = int(cuts[after]) if after < len(cuts) else len(data)
-                out.append(_long_word(data[start:end]))
+                out.append(_short(data[start:start + first]) if first else _long_word(data[start:end]))
                 start = end
                 continue
             end = int(cuts[at]) + 1
-        out.append(_short(data[start:end]))
+        out.append(_short(data[start:end], first))
         start = end
     return np.concatenate(out)

@@ -174,6 +174,27 @@ def test_quality_learns_from_labels_and_keeps_every_row(spark, docs):
     assert quality.classify(table.limit(0), unlabelled).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [600, 1500, 3000])
+def test_quality_finds_held_out_toxic_texts_of_each_language(spark, labelled):
+    """Made-up texts: toxic ones hold one of ten words in one language, and words of one beginning in the others."""
+    r = random.Random(labelled)
+    spoken = {"a": "abcdefgh", "b": "ijklmnop", "c": "qrstuvwx"}
+    ending = lambda letters: "".join(r.choices(letters, k=r.randint(3, 6)))
+
+    def text(lang: str, toxic: bool) -> str:
+        words = [ending(spoken[lang]) for _ in range(r.randint(60, 200))]
+        for _ in range(len(words) // 30 if toxic else r.random() < 0.1 and lang != "a"):
+            words[r.randrange(len(words))] = f"insult{r.randrange(10)}" if lang == "a" else f"{lang}zzzz{ending(spoken[lang])}"
+        return " ".join(words)
+
+    rows = [(i, text("aaabc"[i % 5], i % 7 == 0), i % 7 != 0) for i in range(labelled)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    model = quality.fit_text_model(table.drop("good"), table.drop("text"), F.col("good"))
+    for lang in spoken:
+        assert np.mean(model.log_odds([text(lang, True) for _ in range(200)]) < 0) >= 0.85
+        assert np.mean(model.log_odds([text(lang, False) for _ in range(200)]) > 0) >= 0.97
+
+
 def test_main_text_of_held_out_and_broken_pages(spark):
     model = train(example_pages(300))
     pages = [page_blocks(p) for p in example_pages(80, seed=9)]
