@@ -18,30 +18,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omoplift.llm.order_minhash import aligned_similarity, labelled_shingles, sketches
-from omoplift.llm.tables import prepare, text_or_empty
+from omoplift.llm.tables import WorkTables, prepare, text_or_empty
 
 SIMILARITY = 0.8
 # 64-bit words of the bitmap that marks which shingles a text has.
 MARKS = 32
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, work: WorkTables) -> DataFrame:
     """node and label for every end of the links (a, b); label is the smallest node that links lead to.
 
-    Each step takes the smallest label among neighbours, then that label's own label, which halves long chains.
+    Each step takes the smallest label among neighbours, then that label's own label, which halves long chains. The
+    result is the table "labels" of `work`.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("other")).select(
-        "node", F.least("node", "other").alias("label")).checkpoint()
+    both = work.put("both", links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = work.put("labels", both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("other")).select(
+        "node", F.least("node", "other").alias("label")))
     while True:
         near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node")).agg(
             F.min("label").alias("near"))
         nearer = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("near"))
         ahead = labels.select(F.col("node").alias("near"), F.col("label").alias("ahead"))
-        nearer = nearer.join(ahead, "near").select("node", "label", F.least("near", "ahead").alias("next")).checkpoint()
+        nearer = work.put("labels", nearer.join(ahead, "near").select(
+            "node", "label", F.least("near", "ahead").alias("next")))
+        labels = nearer.select("node", F.col("next").alias("label"))
         if nearer.filter("next < label").isEmpty():
+            work.drop("both")
             return labels
-        labels = nearer.select("node", F.col("next").alias("label"))
 
 
 def _node(text_col: str):
@@ -49,7 +52,7 @@ def _node(text_col: str):
     return F.xxhash64(text_or_empty(text_col))
 
 
-def shared_buckets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def shared_buckets(docs: DataFrame, work: WorkTables, text_col: str = "text") -> DataFrame:
     """bucket, node and popularity for the distinct texts that share a sketch with another.
 
     `popularity` adds up how many texts there are in all buckets of a text.
@@ -65,9 +68,9 @@ def shared_buckets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     keys = (docs.select(_node(text_col).alias("node"), text_or_empty(text_col).alias("text"))
             .mapInPandas(sketched, "node long, bucket long").repartition("bucket").distinct())
     sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = keys.join(sizes, "bucket").checkpoint()
+    shared = work.put("buckets", keys.join(sizes, "bucket"))
     popular = shared.groupBy("node").agg(F.sum("size").alias("popularity"))
-    return shared.drop("size").join(popular, "node").checkpoint()
+    return work.put("buckets", shared.drop("size").join(popular, "node"))
 
 
 def _marks(shingles: np.ndarray) -> np.ndarray:
@@ -78,7 +81,10 @@ def _marks(shingles: np.ndarray) -> np.ndarray:
 
 
 def _shingle_table(docs: DataFrame, nodes: DataFrame, text_col: str) -> DataFrame:
-    """node, its labelled shingles and their bitmap, for the given nodes."""
+    """node, its labelled shingles and their bitmap, for the given nodes.
+
+    Copies of a text are dropped where they are read, before any of them is sent on.
+    """
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,16 +92,15 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame, text_col: str) -> DataFram
             yield pd.DataFrame({"node": batch["node"], "shingles": [s.view("int64") for s in shingles],
                                 "marks": [_marks(s) for s in shingles]})
 
-    texts = docs.select(_node(text_col).alias("node"), text_or_empty(text_col).alias("text"))
-    return (texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-            .mapInPandas(shingled, "node long, shingles array<long>, marks array<long>").checkpoint())
+    texts = docs.select(_node(text_col).alias("node"), text_or_empty(text_col).alias("text")).dropDuplicates(["node"])
+    return texts.join(nodes, "node", "left_semi").mapInPandas(shingled, "node long, shingles array<long>, marks array<long>")
 
 
 def _with_labels(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     return buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _unmet_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _unmet_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float, work: WorkTables) -> DataFrame:
     """Pairs hub, node of texts that share a bucket but no class and may reach `similarity`.
 
     Two texts have at most as many shingles in common as either of them has in common with any text looked at here, and
@@ -103,32 +108,37 @@ def _unmet_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, simila
     """
     member = _with_labels(buckets, labels)
     mixed = member.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    member = member.join(mixed, "bucket", "left_semi").select("bucket", "node", "label").checkpoint()
+    member = work.put("members", member.join(mixed, "bucket", "left_semi").select("bucket", "node", "label"))
+    marks = texts.select("node", "marks")
     texts = texts.join(member.select("node").distinct(), "node", "left_semi")
     lone = (texts.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
             .agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).filter("texts = 1")
             .groupBy("node").agg(F.count(F.lit(1)).alias("lone")))
-    sizes = texts.select("node", "marks", F.size("shingles").alias("size")).join(lone, "node", "left").select(
-        "node", "marks", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
+    sizes = texts.select("node", F.size("shingles").alias("size")).join(lone, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     # The slack covers rounding only.
-    able = member.join(sizes.filter(F.col("common") >= similarity * F.col("size") - 1e-6), "node").checkpoint()
-    other = able.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "marks", "size", "common")])
+    able = work.put("members", member.join(sizes.filter(F.col("common") >= similarity * F.col("size") - 1e-6), "node"))
+    other = able.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common")])
     needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = (able.join(other, "bucket").filter(F.col("label") < F.col("other_label"))
+             .filter(F.least("common", "other_common") >= needed)
+             .select("node", "size", "other_node", "other_size").distinct())
     only = lambda one, two: sum(F.bit_count(F.get(one, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(two, F.lit(i)))))
                                 for i in range(MARKS))
-    return (able.join(other, "bucket").filter(F.col("label") < F.col("other_label"))
-            .filter(F.least("common", "other_common") >= needed)
+    return (pairs.join(marks, "node")
+            .join(marks.select(F.col("node").alias("other_node"), F.col("marks").alias("other_marks")), "other_node")
             .filter(F.col("size") - only("marks", "other_marks") >= needed)
             .filter(F.col("other_size") - only("other_marks", "marks") >= needed)
-            .select(F.col("other_node").alias("hub"), "node").distinct())
+            .select(F.col("other_node").alias("hub"), "node"))
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text") -> DataFrame:
     """node and label for the distinct texts that have near-duplicates; texts of one class share a label."""
     spark = docs.sparkSession
     prepare(spark)
-    buckets = shared_buckets(docs, text_col)
-    texts = _shingle_table(docs, buckets.select("node").distinct(), text_col)
+    work = WorkTables(spark, "near-duplicates")
+    buckets = shared_buckets(docs, work, text_col)
+    texts = work.put("texts", _shingle_table(docs, buckets.select("node").distinct(), text_col))
     shingles = texts.select("node", "shingles")
 
     @F.pandas_udf("double")
@@ -138,27 +148,31 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs hub, node that are similar enough, as links a, b."""
-        return (pairs.join(shingles, "node").withColumnRenamed("shingles", "one")
-                .join(shingles.withColumnRenamed("node", "hub"), "hub")
-                .filter(aligned("one", "shingles") > 0).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                .checkpoint())
+        return work.put("found", pairs.join(shingles, "node").withColumnRenamed("shingles", "one")
+                        .join(shingles.withColumnRenamed("node", "hub"), "hub")
+                        .filter(aligned("one", "shingles") > 0).select(F.col("hub").alias("a"), F.col("node").alias("b")))
+
+    def joined(labels: DataFrame, found: DataFrame) -> DataFrame:
+        """The classes after new links: a text's label stands for all the links found before."""
+        return connected(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found), work)
 
-    links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, label long")
     while True:
         member = _with_labels(buckets, labels)
         hubs = member.groupBy("bucket").agg(F.max(F.struct("popularity", "node", "label")).alias("hub"), F.min("label")
                                             .alias("low"), F.max("label").alias("high")).filter("low < high")
-        hubs = hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.label").alias("hub_label")).checkpoint()
+        hubs = work.put("hubs", hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.label").alias("hub_label")))
         found = linked(member.join(hubs, "bucket").filter("label != hub_label").select("hub", "node").distinct())
         # A hub has met all texts of its bucket; the bucket goes on without it, if it still needs to.
-        buckets = buckets.join(hubs.select("bucket", "hub"), "bucket").filter("node != hub").drop("hub").checkpoint()
+        buckets = work.put("buckets", buckets.join(hubs.select("bucket", "hub"), "bucket").filter("node != hub").drop("hub"))
         if found.isEmpty():
             break
-        links = links.unionByName(found)
-        labels = connected(links)
-    found = linked(_unmet_pairs(buckets, labels, texts, similarity))
-    return labels if found.isEmpty() else connected(links.unionByName(found))
+        labels = joined(labels, found)
+    found = linked(_unmet_pairs(buckets, labels, texts, similarity, work))
+    if not found.isEmpty():
+        labels = joined(labels, found)
+    work.drop("buckets", "texts", "hubs", "members", "found")
+    return labels
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text",

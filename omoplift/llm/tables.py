@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omoplift.session import ensure_checkpoint_dir
+from omoplift.session import ensure_checkpoint_dir, scratch_path
+from omoplift.sources.fs import Store
 
 # Bytes of a batch of rows handed to Python. Texts differ so much in length that a number of rows bounds no memory.
 BATCH_BYTES = 8 << 20
@@ -34,3 +35,30 @@ def row_key(*columns: str) -> list[Column]:
     """
     return [F.xxhash64(F.lit(11), *[F.col(c) for c in columns]).alias("k1"),
             F.xxhash64(F.lit(97), *[F.col(c) for c in reversed(columns)]).alias("k2")]
+
+
+class WorkTables:
+    """Tables that a job writes between its steps, in a folder of its own under the shared checkpoint folder.
+
+    A table is read back from its files, so neither the plan nor Spark's guess of the size grows from step to step, and
+    a lost executor costs no more than the step at hand. Writing a table again deletes its earlier version.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.store = spark, scratch_path(spark, name), Store(spark)
+        self.versions, self.paths = 0, {}
+
+    def put(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write `rows` as table `name`, which they may be computed from, and return them as stored."""
+        self.versions += 1
+        path = f"{self.root}/{name}-{self.versions}"
+        rows.write.parquet(path)
+        self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables of this job that nothing reads any more."""
+        for name in names:
+            if name in self.paths:
+                self.store.delete_folder(self.paths.pop(name))
