@@ -60,15 +60,11 @@ def ngrams_of(tokens: np.ndarray, order: int) -> list[np.ndarray]:
     return out
 
 
-def _contexts(keys: np.ndarray) -> np.ndarray:
-    """The n-gram before each token: the one that ended at the token before it; 0 stands for the start of the text."""
-    return np.concatenate((np.zeros(1, dtype=np.uint64), keys[:-1]))
-
-
-def _block_keys(texts, order: int) -> list[list[np.ndarray]]:
-    """Per n, the n-gram hashes of each text."""
+def _block_keys(texts, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Per n, the n-gram hashes of all texts one after another; and where each text starts."""
     each = [ngrams_of(tokens_of(t), order) for t in texts]
-    return [[keys[n] for keys in each] for n in range(order)]
+    sizes = np.array([len(keys[0]) for keys in each], dtype=np.int64)
+    return [np.concatenate([keys[n] for keys in each]) for n in range(order)], np.cumsum(sizes) - sizes
 
 
 def count_ngrams(blocks: DataFrame, order: int, owners: int) -> DataFrame:
@@ -79,10 +75,10 @@ def count_ngrams(blocks: DataFrame, order: int, owners: int) -> DataFrame:
     """
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        rows, training = [], group["training"].to_numpy(dtype=bool)
-        for n, keys in enumerate(_block_keys(group["text"], order), 1):
-            weights = np.repeat(training, [len(k) for k in keys])
-            distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        rows, (by_n, starts) = [], _block_keys(group["text"], order)
+        weights = np.repeat(group["training"].to_numpy(dtype=bool), np.diff(np.append(starts, len(by_n[0]))))
+        for n, keys in enumerate(by_n, 1):
+            distinct, place = np.unique(keys, return_inverse=True)
             counts = np.bincount(place, weights=weights, minlength=len(distinct)).astype(np.int64)
             cuts = np.searchsorted(distinct, _owner_bounds(owners))
             for owner, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
@@ -136,36 +132,53 @@ def _unpack_counts(data: bytes, size: int) -> np.ndarray:
 
 
 class Automaton:
-    """The part of the backoff automaton that one block of texts can reach."""
-
-    def __init__(self, keys: list[np.ndarray], counts: list[np.ndarray], totals: Totals, starts: int, backoff: float):
-        self.keys, self.counts, self.totals, self.starts, self.backoff = keys, counts, totals, starts, backoff
+    """The part of the backoff automaton that one block of texts can reach.
 
-    def count(self, n: int, ngrams: np.ndarray) -> np.ndarray:
-        """Training counts of n-grams of the block."""
-        return self.counts[n - 1][np.searchsorted(self.keys[n - 1], ngrams)]
+    `arcs` has the weight of reading the last word of each n-gram of the full order: that of its own arc if training had
+    the word after this context, else of the failure arcs down to a state that has one, and of the arc there. `path` says
+    which of them each token of the block takes.
+    """
 
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        t = self.totals
+    def __init__(self, by_n: list[np.ndarray], counts_of, totals: Totals, starts: np.ndarray, training_texts: int,
+                 backoff: float):
+        self.starts = starts
+        arcs, shorter, seen_before = np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        for n, keys in enumerate(by_n, 1):
+            distinct, place = np.unique(keys, return_inverse=True)
+            counts = counts_of(n, distinct)
+            # Any place where an n-gram occurs tells its context and the n-gram without its first word.
+            example = np.empty(len(distinct), dtype=np.int64)
+            example[place] = np.arange(len(place))
+            if n == 1:
+                self.known = counts[place]
+                arcs = np.log10(self._root(counts, totals))
+            else:
+                context = seen_before[example]
+                lower = arcs[shorter[example]]
+                failure = np.log10(backoff / (context + backoff))
+                followed = np.where(context > 0, counts, 0)
+                arcs = np.where(followed > 0, np.log10((followed + backoff * 10.0**lower) / (context + backoff)), failure + lower)
+            shorter = place
+            # The context of the next longer n-gram at each token is the n-gram that ended one token before.
+            seen_before = np.empty(len(place), dtype=np.int64)
+            seen_before[1:] = counts[place[:-1]]
+            seen_before[starts] = training_texts
+        self.arcs, self.path = arcs, shorter
+
+    @staticmethod
+    def _root(counts: np.ndarray, t: Totals) -> np.ndarray:
+        """The chance of each word without context; all unknown words share one."""
         if not t.tokens:
             return np.ones(len(counts))
         return np.where(counts > 0, (counts - t.discount) / t.tokens, t.discount * t.distinct / t.tokens)
 
-    def read(self, ngrams: list[np.ndarray]) -> float:
-        """log10 of the chance of a text, given the n-grams that end at each of its tokens.
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums over the tokens of each text, of which each has at least its end."""
+        return np.add.reduceat(values, self.starts)
 
-        Position by position, the state is the longest known context. Its arc and the failure arcs below it are
-        looked up for all positions at once, from the root up.
-        """
-        chance = self.root(self.count(1, ngrams[0]))
-        for n in range(2, len(ngrams) + 1):
-            contexts = _contexts(ngrams[n - 2])
-            seen = np.empty(len(contexts), dtype=np.int64)
-            seen[0] = self.starts
-            seen[1:] = self.count(n - 1, contexts[1:])
-            followed = np.where(seen > 0, self.count(n, ngrams[n - 1]), 0)
-            chance = (followed + self.backoff * chance) / (seen + self.backoff)
-        return float(np.log10(chance).sum())
+    def read(self) -> np.ndarray:
+        """log10 of the chance of each text: the weights along its path from left to right, added up."""
+        return self.sum_by_text(self.arcs[self.path])
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = 2, backoff: float = 200.0, text_col: str = "text",
@@ -190,19 +203,19 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2, backoff: floa
     totals, starts = Totals(**figures.asDict()), size["starts"] or 0
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        by_n = _block_keys(texts["text"], order)
-        keys, counts = [np.unique(np.concatenate(k)) for k in by_n], []
+        by_n, begins = _block_keys(texts["text"], order)
         packed = {(n, owner): data for n, owner, data in zip(answers["n"], answers["owner"], answers["counts"], strict=True)}
-        for n, distinct in enumerate(keys, 1):
+
+        def counts_of(n: int, distinct: np.ndarray) -> np.ndarray:
             cuts = np.searchsorted(distinct, _owner_bounds(count))
-            counts.append(np.concatenate([_unpack_counts(packed[n, owner], b - a) for owner, (a, b) in enumerate(
-                zip(cuts[:-1], cuts[1:], strict=True)) if b > a]))
-        model, rows = Automaton(keys, counts, totals, starts, backoff), []
+            return np.concatenate([_unpack_counts(packed[n, owner], b - a) for owner, (a, b) in enumerate(
+                zip(cuts[:-1], cuts[1:], strict=True)) if b > a])
+
+        model = Automaton(by_n, counts_of, totals, begins, starts, backoff)
         base = totals.tokens + 0.1 * (totals.distinct + 1)
-        for ngrams in zip(*by_n, strict=True):
-            seen = model.count(1, ngrams[0])
-            rows.append((len(seen), int((seen > 0).sum()), float(np.log10((seen + 0.1) / base).sum()), model.read(ngrams)))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
+        out = pd.DataFrame({"n_tokens": np.diff(np.append(begins, len(model.known))),
+                            "n_known": model.sum_by_text((model.known > 0).astype(np.int64)),
+                            "base_score": model.sum_by_text(np.log10((model.known + 0.1) / base)), "score": model.read()})
         out.insert(0, id_col, texts[id_col].to_numpy())
         out.insert(1, "held_out", ~texts["training"].to_numpy(dtype=bool))
         out.insert(4, "train_tokens", totals.tokens)
