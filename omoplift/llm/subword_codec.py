@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,11 @@ from omoplift.llm.tables import prepare
 
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# Distinct marked words a task keeps before it starts its table afresh. It bounds memory; results don't depend on it.
-TABLE_ENTRIES = 250_000
-_MARKED_WORD = re.compile(" +[^ ]*")
+# Bytes of marked words and ids that a task takes in before it lets go of those not met since as many bytes ago. It
+# bounds memory; results don't depend on it.
+TABLE_BYTES = 48 << 20
+# What Python needs for a table entry besides its characters and ids.
+_ENTRY_BYTES = 150
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -43,35 +47,78 @@ def require_separable(model: bytes) -> None:
         raise ValueError(f"pieces cross white-space markers or white space is folded: {crossing[:3]}")
 
 
+def _separate(texts: pa.Array) -> pa.Array:
+    """Texts in which each space separates two marked words, which stand without their first marker.
+
+    The other markers of a word, and those the text starts with, are written out.
+    """
+    texts = pc.replace_substring(pc.fill_null(texts, ""), MARKER, " ")
+    texts = pc.replace_substring(pc.replace_substring(texts, "  ", f" {MARKER}"), f"{MARKER} ", MARKER * 2)
+    return pc.replace_substring_regex(texts, "^ ", MARKER)
+
+
 class MarkedWordTable:
-    """Ids of distinct marked words, kept as 32-bit little-endian bytes so a text's ids are one join."""
+    """Ids of distinct marked words, kept as 32-bit little-endian bytes.
+
+    The table has two generations: words met lately, and those met in the generation before, which move up when they
+    are met again.
+    """
 
-    def __init__(self, model: bytes, entries: int = TABLE_ENTRIES):
+    def __init__(self, model: bytes, size: int = TABLE_BYTES):
         self.sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.entries = entries
-        self.ids: dict[str, bytes] = {}
+        self.size, self.used = size, 0
         self.alone = np.array([self.sp.piece_to_id(MARKER)], dtype="<i4").tobytes()
-
-    def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.zeros(0, dtype="<i4")
-        words = _MARKED_WORD.findall(" " + text.replace(MARKER, " "))
-        new = [word for word in set(words) if word not in self.ids]
+        self.ids: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _segment(self, words: list[str]) -> list[bytes]:
+        """Ids of words that the table lacks; the library puts the missing marker before each."""
+        ids = self.sp.encode(words, num_threads=1)
+        data = np.fromiter(chain.from_iterable(ids), dtype="<i4").tobytes()
+        ends = list(accumulate(map(len, ids)))
+        return [data[4 * a:4 * b] if word else self.alone for word, a, b in zip(words, [0, *ends[:-1]], ends, strict=True)]
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of each of the given distinct words."""
+        if self.used > self.size:
+            self.earlier, self.ids, self.used = self.ids, {}, 0
+        ids = list(map(self.ids.get, words))
+        missing = [at for at, found in enumerate(ids) if found is None]
+        for at in missing:
+            ids[at] = self.earlier.get(words[at])
+        new = [at for at in missing if ids[at] is None]
         if new:
-            if len(self.ids) + len(new) > self.entries:
-                self.ids = {}
-                new = list(set(words))
-            # The library puts one marker before what it is given, which stands for the word's first marker.
-            for word, ids in zip(new, self.sp.encode([w[1:] for w in new], num_threads=1), strict=True):
-                self.ids[word] = self.alone if word == " " else np.array(ids, dtype="<i4").tobytes()
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, words)), dtype="<i4")
-
-
-def _parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The same rows in smaller batches, so that results leave the task before the next ones are made."""
-    for batch in batches:
-        for start in range(0, len(batch), 200):
-            yield batch.iloc[start:start + 200]
+            for at, found in zip(new, self._segment([words[at] for at in new]), strict=True):
+                ids[at] = found
+        for at in missing:
+            self.ids[words[at]] = ids[at]
+            self.used += len(words[at]) + _ENTRY_BYTES
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; a null or empty text has none."""
+        words = pc.split_pattern(_separate(texts), " ")
+        firsts = words.offsets.to_numpy()
+        coded = words.flatten().dictionary_encode()
+        ids = self.look_up(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        place = coded.indices.to_numpy()
+        counts = sizes[place]
+        # An empty text splits into one word without characters, which is no marker here.
+        counts[firsts[:-1][pc.equal(pc.fill_null(texts, ""), "").to_numpy(zero_copy_only=False)]] = 0
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        starts = (np.cumsum(sizes) - sizes)[place]
+        out = np.frombuffer(b"".join(ids), dtype="<i4")[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        return pa.ListArray.from_arrays(pa.array(ends[firsts], type=pa.int32()), pa.array(out, type=pa.int32()))
+
+
+def _lists(ids: pa.ListArray) -> Iterator[list[list[int]]]:
+    """The rows as Python lists, some at a time; null rows are empty."""
+    for start in range(0, len(ids), 1000):
+        rows = pc.fill_null(ids.slice(start, 1000), [])
+        ends = (rows.offsets.to_numpy() - rows.offsets[0].as_py()).tolist()
+        values = rows.flatten().to_numpy()
+        yield [values[a:b].tolist() for a, b in pairwise(ends)]
 
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
@@ -82,11 +129,11 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
     prepare(docs.sparkSession)
     require_separable(model)
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def to_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = MarkedWordTable(model)
-        for texts in _parts(batches):
-            yield pd.Series([table.encode(t) for t in texts], dtype=object)
+        for batch in batches:
+            yield table.encode(batch)
 
     return docs.withColumn(ids_col, to_ids(F.col(text_col).cast("string")))
 
@@ -94,11 +141,10 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
 def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """Add `text_col`: the library's text for the ids; empty for null or no ids."""
 
-    @F.pandas_udf(StringType())
-    def to_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(StringType())
+    def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for rows in _parts(batches):
-            yield pd.Series([sp.decode(ids.tolist()) if ids is not None and len(ids) else "" for ids in rows],
-                            dtype=object)
+        for batch in batches:
+            yield pa.array(chain.from_iterable(sp.decode(rows, num_threads=1) for rows in _lists(batch)), type=pa.string())
 
     return docs.withColumn(text_col, to_text(F.col(ids_col)))
