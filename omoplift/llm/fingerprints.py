@@ -1,7 +1,7 @@
 """Fingerprints of documents as homomorphic multiset hashes of their paragraphs.
 
 A paragraph (a line) hashes to a wide vector, and a document's fingerprint is the sum of its paragraphs' vectors
-modulo 2^16 in every lane. The order of paragraphs does not matter, and a paragraph can be added to or taken from a
+modulo 2^32 in every lane. The order of paragraphs does not matter, and a paragraph can be added to or taken from a
 fingerprint without the rest of the document.
 
 The vector has two parts. The first lanes are random bits of the whole paragraph, so fingerprints are equal only for
@@ -23,18 +23,18 @@ from pyspark.sql import functions as F
 from omoplift.llm.tables import prepare
 from omoplift.llm.word_arrays import is_space, mix
 
-EXACT_LANES = 64
+EXACT_LANES = 32
 LIKENESS_LANES = 256
 # Bytes of each stretch, about two or three words.
 STRETCH = 16
 
 
 def fingerprint(text: str | None) -> np.ndarray:
-    """The sum of the vectors of the lines of `text`, as unsigned 16-bit lanes; null counts as empty."""
+    """The sum of the vectors of the lines of `text`, as unsigned 32-bit lanes; null counts as empty."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    exact = np.zeros(EXACT_LANES, dtype=np.uint16)
+    exact = np.zeros(EXACT_LANES, dtype=np.uint32)
     for paragraph in data.split(b"\n"):
-        exact += np.frombuffer(hashlib.shake_128(paragraph).digest(2 * EXACT_LANES), dtype="<u2")
+        exact += np.frombuffer(hashlib.shake_128(paragraph).digest(4 * EXACT_LANES), dtype="<u4")
     # Zeros after every paragraph keep its last stretches from reaching into the next one.
     padded = data.replace(b"\n", bytes(STRETCH) + b"\n") + bytes(STRETCH)
     characters = np.frombuffer(padded, dtype=np.uint8)[:len(padded) - STRETCH]
@@ -45,7 +45,7 @@ def fingerprint(text: str | None) -> np.ndarray:
     hashes = mix(mix(eight[starts]) + eight[starts + 8])
     signs = np.where(hashes >> np.uint64(63), 1.0, -1.0)
     shared = np.bincount((hashes % np.uint64(LIKENESS_LANES)).astype(np.int64), weights=signs, minlength=LIKENESS_LANES)
-    return np.concatenate((exact, shared.astype(np.int64).astype(np.uint16)))
+    return np.concatenate((exact, shared.astype(np.int64).astype(np.uint32)))
 
 
 def add(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -59,18 +59,18 @@ def remove(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
 
 
 def to_text(lanes: np.ndarray) -> str:
-    return base64.b64encode(lanes.astype("<u2").tobytes()).decode("ascii")
+    return base64.b64encode(lanes.astype("<u4").tobytes()).decode("ascii")
 
 
 def from_text(value: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(value), dtype="<u2")
+    return np.frombuffer(base64.b64decode(value), dtype="<u4")
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated share of text that two documents have in common, out of what either holds, from 0 to 1."""
     if np.array_equal(one, other):
         return 1.0
-    a, b = (x[EXACT_LANES:].view(np.int16).astype(np.float64) for x in (one, other))
+    a, b = (x[EXACT_LANES:].view(np.int32).astype(np.float64) for x in (one, other))
     common = a @ b
     either = a @ a + b @ b - common
     return float(min(1.0, max(0.0, common / either))) if either > 0 else 0.0
