@@ -84,7 +84,9 @@ class _Writer:
         elif kind == "form":
             inner = f"<label>{self.words(1, 3)}</label><input name=q><button>{self.words(1, 2)}</button><p>{self.words(1, 12)}</p>"
         else:
-            inner = r.choice([self.prose(), f"<p>{self.prose()}</p>", f"<h3>{self.words(1, 3)}</h3><p>{self.prose()}</p>",
+            level = r.choice(["h1", "h2", "h3", "h4"])
+            inner = r.choice([self.prose(), f"<p>{self.prose()}</p>", f"<{level}>{self.words(1, 3)}</{level}><p>{self.prose()}</p>",
+                              f"<{level}>{self.words(1, 3)}</{level}>",
                               f"<p>{self.prose()}</p><p>{self.prose()}</p>"])
         return f'<{tag}{name} data-main="no">{inner}</{tag}>'
 
@@ -104,6 +106,9 @@ class _Writer:
             body = f'<{(t := r.choice(["main", "div"]))}{r.choice(["", " class=wrapper", " id=page", " class=container"])}>{body}</{t}>'
         before = some(["notice", "header", "menu", "advert", "form"], 0.45)
         below = some(["sidebar", "comments", "advert", "form", "notice", "footer"], 0.4)
+        if r.random() < 0.15:  # columns laid out as a table
+            menu = f'<td class="{r.choice(PARTS["menu"] + PARTS["sidebar"])}" data-main="no">{self.links("span")}</td>'
+            body = f"<table><tr>{menu}<td>{body}</td></tr></table>"
         return (f'<!DOCTYPE html><html><head data-main="no"><title>{title}</title><style>p{{}}</style></head>'
                 f"<body>{before}{body}{below}</body></html>")
 

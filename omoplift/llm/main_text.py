@@ -14,15 +14,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from omoplift.llm.page_blocks import Block, page_blocks
+from omoplift.llm.page_blocks import Block, Element, page_blocks
 from omoplift.llm.tables import prepare
 
 
-def context_features(around: tuple) -> set[str]:
-    """Names of the features that come from the elements around a block."""
-    tags = [tag for tag, _ in around]
-    return ({"always"} | {f"in:{tag}" for tag in tags} | {f"name:{w}" for _, words in around for w in words}
-            | {f"within:{tag}" for tag in tags[-1:]} | {f"near:{w}" for _, words in around[-2:] for w in words})
+def inherited_features(element: Element) -> list[str]:
+    """Names of the features that an element adds for all text in it, however deep."""
+    return [f"in:{element.tag}"] * element.new_tag + [f"name:{w}" for w in element.new_words]
+
+
+def nearby_features(element: Element | None) -> set[str]:
+    """Names of the features of text whose innermost element this is, besides the inherited ones."""
+    if element is None:
+        return {"always"}
+    words = element.words + (element.outer.words if element.outer else ())
+    return {"always", f"within:{element.tag}"} | {f"near:{w}" for w in words}
+
+
+def context_features(element: Element | None) -> set[str]:
+    """Names of all features that come from the elements around a block."""
+    names = nearby_features(element)
+    while element:
+        names.update(inherited_features(element))
+        element = element.outer
+    return names
 
 
 def text_features(block: Block) -> tuple[str, ...]:
@@ -42,7 +57,17 @@ class BlockField:
 
     def evidence(self, blocks: list[Block]) -> np.ndarray:
         weigh = lambda names: sum(self.weights[self.features[f]] for f in names if f in self.features)
-        contexts = {around: weigh(context_features(around)) for around in {b.around for b in blocks}}
+        inherited: dict[Element | None, float] = {None: 0.0}
+        contexts = {}
+        for around in dict.fromkeys(b.around for b in blocks):
+            # Elements whose own holder has been weighed before need no look further out.
+            path, element = [], around
+            while element not in inherited:
+                path.append(element)
+                element = element.outer
+            for element in reversed(path):
+                inherited[element] = inherited[element.outer] + weigh(inherited_features(element))
+            contexts[around] = inherited[around] + weigh(nearby_features(around))
         texts = {names: weigh(names) for names in set(map(text_features, blocks))}
         return np.array([contexts[b.around] + texts[text_features(b)] for b in blocks])
 

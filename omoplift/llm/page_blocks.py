@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 INLINE = frozenset(
@@ -29,14 +30,79 @@ _NAMES = re.compile(r"""(?<![\w-])(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element with its tag, the words of its class, id and role, and the element that holds it.
+
+    Blocks share these chains, so a page costs no more for being nested deeply. `new_tag` and `new_words` say what no
+    element further out has; `main` is what a labelled page says: the nearest data-main.
+    """
+
+    tag: str
+    words: tuple[str, ...]
+    outer: Element | None
+    new_tag: bool
+    new_words: tuple[str, ...]
+    main: bool | None
+
+
 @dataclass
 class Block:
-    """`around` lists the elements from the outermost in, each as its tag and the words of its class, id and role."""
+    """`around` is the innermost element that holds the text; None outside of all elements."""
 
     text: str
-    around: tuple[tuple[str, tuple[str, ...]], ...]
+    around: Element | None
     linked: float
-    main: bool | None
+
+    @property
+    def main(self) -> bool | None:
+        return self.around.main if self.around else None
+
+
+class _Nesting:
+    """The open elements of a page, with the depths at which each tag and each holder of items is open."""
+
+    def __init__(self):
+        self.open: list[Element] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.holders: list[int] = []
+        self.words: Counter[str] = Counter()
+
+    @property
+    def innermost(self) -> Element | None:
+        return self.open[-1] if self.open else None
+
+    def deepest(self, tags) -> int:
+        """Depth of the innermost open element with one of the tags; -1 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=-1)
+
+    def push(self, tag: str, words: tuple[str, ...], main: bool | None) -> None:
+        outer = self.innermost
+        if main is None and outer:
+            main = outer.main
+        new_words = tuple(w for w in dict.fromkeys(words) if not self.words[w])
+        self.open.append(Element(tag, words, outer, not self.depths[tag], new_words, main))
+        self.depths[tag].append(len(self.open) - 1)
+        self.words.update(words)
+        if tag in _HOLDS_ITEMS:
+            self.holders.append(len(self.open) - 1)
+
+    def close_from(self, depth: int) -> None:
+        """Close the element at `depth` and all within it."""
+        while len(self.open) > depth:
+            element = self.open.pop()
+            self.depths[element.tag].pop()
+            self.words.subtract(element.words)
+            if element.tag in _HOLDS_ITEMS:
+                self.holders.pop()
+
+    def make_room(self, tag: str) -> None:
+        """Close what a start tag ends: a paragraph, and an item of the same group in the same list or table."""
+        if self.open and self.open[-1].tag == "p":
+            self.close_from(len(self.open) - 1)
+        depth = self.deepest(_ENDS.get(tag, ()))
+        if depth >= 0 and (not self.holders or depth > self.holders[-1]):
+            self.close_from(depth)
 
 
 def _names(attributes: str) -> tuple[tuple[str, ...], str | None]:
@@ -51,18 +117,16 @@ def _names(attributes: str) -> tuple[tuple[str, ...], str | None]:
 
 
 def page_blocks(page: str | None) -> list[Block]:
-    """The blocks of a page that hold text. `main` is what a labelled page says: the nearest data-main around it."""
+    """The blocks of a page that hold text, in page order."""
     page = page or ""
-    open_elements: list[tuple[str, tuple[str, ...], bool | None]] = []
+    nesting = _Nesting()
     blocks, text, linked, in_link = [], [], 0, 0
 
     def close_block() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split()) if text else ""
         if joined:
-            labels = [main for *_, main in open_elements if main is not None]
-            blocks.append(Block(joined, tuple([x[:2] for x in open_elements]), min(1.0, linked / len(joined)),
-                                labels[-1] if labels else None))
+            blocks.append(Block(joined, nesting.innermost, min(1.0, linked / len(joined))))
         text.clear()
         linked = 0
 
@@ -88,23 +152,14 @@ def page_blocks(page: str | None) -> list[Block]:
             continue
         close_block()
         if token["end"]:
-            for depth in range(len(open_elements) - 1, -1, -1):
-                if open_elements[depth][0] == tag:
-                    del open_elements[depth:]
-                    break
+            if (depth := nesting.deepest([tag])) >= 0:
+                nesting.close_from(depth)
             continue
         in_link = 0
-        if open_elements and open_elements[-1][0] == "p":
-            open_elements.pop()
-        for depth in range(len(open_elements) - 1, -1, -1):
-            if open_elements[depth][0] in _ENDS.get(tag, ()):
-                del open_elements[depth:]
-                break
-            if open_elements[depth][0] in _HOLDS_ITEMS or tag not in _ENDS:
-                break
+        nesting.make_room(tag)
         if tag not in VOID:
             words, main = _names(token["attributes"]) if token["attributes"] else ((), None)
-            open_elements.append((tag, words, None if main is None else main == "yes"))
+            nesting.push(tag, words, None if main is None else main == "yes")
     add(page[at:])
     close_block()
     return blocks

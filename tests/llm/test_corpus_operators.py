@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -131,21 +132,67 @@ def test_fingerprints_add_up_in_any_order():
     assert np.array_equal(fingerprints.remove(f(one + "\n" + two), f(two)), f(one))
     assert fingerprints.likeness(f(one), f(one + "\n" + two)) > 0.3 > 0.15 > fingerprints.likeness(f(one), f(two))
     assert np.array_equal(f(None), f("")) and fingerprints.likeness(f(""), f("")) == 1.0
-
-
-def test_scores_count_exactly_and_chances_add_up_to_one(spark, docs):
+    assert fingerprints.likeness(f("word " * 32_000), f("word " * 33_000)) > 0.9
+
+
+def words_of(text: str | None) -> list[str]:
+    """Lower-case words and one end mark."""
+    return re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + ["\n"]
+
+
+class PlainModel:
+    """The smoothed n-gram model word by word, with Python's own counters."""
+
+    def __init__(self, texts: list, order: int, backoff: float):
+        self.order, self.backoff = order, backoff
+        self.counts = Counter(gram[first:] for t in texts for gram in self.grams(t) for first in range(order))
+        self.contexts = Counter(gram[first:-1] for t in texts for gram in self.grams(t) for first in range(order))
+        self.words = [gram[0] for gram in self.counts if len(gram) == 1]
+
+    def grams(self, text) -> list[tuple]:
+        padded = ["<s>"] * (self.order - 1) + words_of(text)
+        return [tuple(padded[i:i + self.order]) for i in range(len(padded) - self.order + 1)]
+
+    def chance(self, gram: tuple) -> float:
+        if len(gram) == 1:
+            once, twice = (sum(self.counts[w,] == n for w in self.words) for n in (1, 2))
+            discount = once / (once + 2 * twice) if once and twice else 0.5
+            total = self.contexts[()]
+            return (self.counts[gram] - discount) / total if self.counts[gram] else discount * len(self.words) / total
+        return (self.counts[gram] + self.backoff * self.chance(gram[1:])) / (self.contexts[gram[:-1]] + self.backoff)
+
+    def score(self, text) -> float:
+        return sum(math.log10(self.chance(gram)) for gram in self.grams(text))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_a_plain_model_whose_chances_add_up_to_one(spark, order):
+    texts = [None, "", "a b", "A c\ta b", "a c a", "b b b a", "c a b unseen", "a", "unseen words", "a c a"]
+    trained = [t for i, t in enumerate(texts) if i % 4]
+    model = PlainModel(trained, order, 2.0)
+    for context in [("<s>",) * 2, ("a", "c"), ("unseen", "b")]:
+        after = [context[len(context) - order + 1:] + (word,) for word in [*model.words, "never seen"]]
+        assert sum(map(model.chance, after)) == pytest.approx(1)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r for r in text_scoring.score_texts(table, F.col("doc_id") % 4 != 0, order, 2.0).collect()}
+    seen = Counter(w for t in trained for w in words_of(t))
+    base = seen.total() + 0.1 * (len(seen) + 1)
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        assert (out[i]["n_tokens"], out[i]["n_known"]) == (len(words), sum(seen[w] > 0 for w in words))
+        assert out[i]["base_score"] == pytest.approx(sum(math.log10((seen[w] + 0.1) / base) for w in words))
+        assert out[i]["score"] == pytest.approx(model.score(text))
+        assert out[i]["held_out"] == (i % 4 == 0) and out[i]["train_tokens"] == seen.total()
+
+
+def test_scores_count_exactly_on_odd_documents(docs):
     out = text_scoring.score_texts(docs, F.col("doc_id") > 5).collect()
-    words = lambda t: re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"]
     rows = docs.collect()
-    seen = Counter(w for r in rows if (r["doc_id"] or 0) > 5 for w in words(r["text"]))
-    want = Counter((r["doc_id"], len(words(r["text"])), sum(seen[w] > 0 for w in words(r["text"])), sum(seen.values()))
+    seen = Counter(w for r in rows if (r["doc_id"] or 0) > 5 for w in words_of(r["text"]))
+    want = Counter((r["doc_id"], len(words_of(r["text"])), sum(seen[w] > 0 for w in words_of(r["text"])), sum(seen.values()))
                    for r in rows)
     assert Counter((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in out) == want
-    # All texts of one word after "a", and the unknown word, from a model of two short texts.
-    few = spark.createDataFrame([(0, "a b"), (0, "a c a b"), *enumerate(["a a", "a b", "a c", "a z", "a"], 1)],
-                                "doc_id long, text string")
-    score = {r["doc_id"]: r["score"] for r in text_scoring.score_texts(few, F.col("doc_id") == 0, backoff=2.0).collect()}
-    assert all(s < 0 for s in score.values())
+    assert text_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
 def test_forest_finds_most_true_neighbours(spark):
@@ -226,3 +273,31 @@ def test_no_link_is_lost_among_copies_near_the_threshold(spark):
     out = {row["doc_id"]: row["class_id"] for row in near_duplicates.near_duplicate_classes(df).collect()}
     assert 1 < len(set(label)) < len(texts)
     assert out == dict(enumerate(label))
+
+
+def test_deeply_nested_pages_take_no_more_than_their_length():
+    blocks = page_blocks("<div class=x>a</p>" * 100_000 + "<ul><li>b<li>c</ul>")
+    assert len(blocks) == 100_002 and len(train(example_pages(50)).label(blocks)) == len(blocks)
+    assert [b.around.tag for b in blocks[-2:]] == ["li", "li"] and blocks[-1].around.outer.tag == "ul"
+
+
+# Made-up pages in layouts of their own, with their main text.
+OTHER_LAYOUTS = [
+    ("""<body><table><tr><td class="nav"><a href=1>Start</a><br><a href=2>Archive</a></td><td class="story-text">
+    <h1>Bridge opens</h1><p>The new bridge over the river opened on Monday after two years of work.</p>
+    <dl><dt>Length</dt><dd>It spans four hundred metres from bank to bank.</dd></dl></td></tr></table>
+    <div id="footer">Copyright 2020</div></body>""",
+     "Bridge opens The new bridge over the river opened on Monday after two years of work. Length It spans four hundred "
+     "metres from bank to bank."),
+    ("""<body><header><h2>The Daily</h2><form><input name=q></form></header><main><article>
+    <h1>On keeping bees</h1><section><section><p>Bees need water, <em>shade</em> and quiet in summer.</p></section>
+    <blockquote>Never open the hive in the rain.</blockquote></section></article></main>
+    <aside><h3>Read next</h3><ul><li><a href=3>On keeping goats</a></ul></aside></body>""",
+     "On keeping bees Bees need water, shade and quiet in summer. Never open the hive in the rain."),
+]
+
+
+def test_main_text_in_layouts_unlike_the_examples(spark):
+    pages = spark.createDataFrame([(i, page) for i, (page, _) in enumerate(OTHER_LAYOUTS)], "page_id long, html string")
+    out = {r["page_id"]: r["text"] for r in extract_main_text(pages, train(example_pages())).collect()}
+    assert out == {i: text for i, (_, text) in enumerate(OTHER_LAYOUTS)}
