@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from omoplift.llm.order_minhash import aligned_similarity, labelled_shingles, sketches
 from omoplift.llm.tables import WorkTables, prepare, text_or_empty
+from omoplift.operators.joins import bounded_broadcast
 
 SIMILARITY = 0.8
 # 64-bit words of the bitmap that marks which shingles a text has.
@@ -83,7 +84,7 @@ def _marks(shingles: np.ndarray) -> np.ndarray:
 def _shingle_table(docs: DataFrame, nodes: DataFrame, text_col: str) -> DataFrame:
     """node, its labelled shingles and their bitmap, for the given nodes.
 
-    Copies of a text are dropped where they are read, before any of them is sent on.
+    Copies of a text are dropped where they are read, before they are shuffled.
     """
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,8 +93,8 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame, text_col: str) -> DataFram
             yield pd.DataFrame({"node": batch["node"], "shingles": [s.view("int64") for s in shingles],
                                 "marks": [_marks(s) for s in shingles]})
 
-    texts = docs.select(_node(text_col).alias("node"), text_or_empty(text_col).alias("text")).dropDuplicates(["node"])
-    return texts.join(nodes, "node", "left_semi").mapInPandas(shingled, "node long, shingles array<long>, marks array<long>")
+    texts = docs.select(_node(text_col).alias("node"), text_or_empty(text_col).alias("text"))
+    return texts.join(bounded_broadcast(nodes), "node", "left_semi").dropDuplicates(["node"]).mapInPandas(shingled, "node long, shingles array<long>, marks array<long>")
 
 
 def _with_labels(buckets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -109,27 +110,23 @@ def _unmet_pairs(buckets: DataFrame, labels: DataFrame, texts: DataFrame, simila
     member = _with_labels(buckets, labels)
     mixed = member.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
     member = work.put("members", member.join(mixed, "bucket", "left_semi").select("bucket", "node", "label"))
-    marks = texts.select("node", "marks")
     texts = texts.join(member.select("node").distinct(), "node", "left_semi")
     lone = (texts.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
             .agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node")).filter("texts = 1")
             .groupBy("node").agg(F.count(F.lit(1)).alias("lone")))
-    sizes = texts.select("node", F.size("shingles").alias("size")).join(lone, "node", "left").select(
-        "node", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
+    sizes = texts.select("node", "marks", F.size("shingles").alias("size")).join(lone, "node", "left").select(
+        "node", "marks", "size", (F.col("size") - F.coalesce("lone", F.lit(0))).alias("common"))
     # The slack covers rounding only.
     able = work.put("members", member.join(sizes.filter(F.col("common") >= similarity * F.col("size") - 1e-6), "node"))
-    other = able.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common")])
+    other = able.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "label", "marks", "size", "common")])
     needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
-    pairs = (able.join(other, "bucket").filter(F.col("label") < F.col("other_label"))
-             .filter(F.least("common", "other_common") >= needed)
-             .select("node", "size", "other_node", "other_size").distinct())
     only = lambda one, two: sum(F.bit_count(F.get(one, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(two, F.lit(i)))))
                                 for i in range(MARKS))
-    return (pairs.join(marks, "node")
-            .join(marks.select(F.col("node").alias("other_node"), F.col("marks").alias("other_marks")), "other_node")
+    return (able.join(other, "bucket").filter(F.col("label") < F.col("other_label"))
+            .filter(F.least("common", "other_common") >= needed)
             .filter(F.col("size") - only("marks", "other_marks") >= needed)
             .filter(F.col("other_size") - only("other_marks", "marks") >= needed)
-            .select(F.col("other_node").alias("hub"), "node"))
+            .select(F.col("other_node").alias("hub"), "node").distinct())
 
 
 def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text") -> DataFrame:
@@ -148,7 +145,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs hub, node that are similar enough, as links a, b."""
-        return work.put("found", pairs.join(shingles, "node").withColumnRenamed("shingles", "one")
+        pairs = bounded_broadcast(work.put("pairs", pairs))
+        return work.put("found", shingles.join(pairs, "node").withColumnRenamed("shingles", "one")
                         .join(shingles.withColumnRenamed("node", "hub"), "hub")
                         .filter(aligned("one", "shingles") > 0).select(F.col("hub").alias("a"), F.col("node").alias("b")))
 
@@ -171,7 +169,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str
     found = linked(_unmet_pairs(buckets, labels, texts, similarity, work))
     if not found.isEmpty():
         labels = joined(labels, found)
-    work.drop("buckets", "texts", "hubs", "members", "found")
+    work.drop("buckets", "texts", "hubs", "members", "pairs", "found")
     return labels
 
 

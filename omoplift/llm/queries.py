@@ -12,14 +12,16 @@ from omoplift.llm import (
     main_text,
     quality,
     secret_scan,
+    shard_tree,
     source_mixing,
     subword_codec,
     text_scoring,
+    vector_codes,
     vector_forest,
 )
 from omoplift.llm.example_pages import example_pages
 from omoplift.llm.near_duplicates import near_duplicate_classes
-from omoplift.llm.tables import read_table
+from omoplift.llm.tables import read_table, text_or_empty
 
 
 def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +99,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of near-duplicates it belongs to."""
     return near_duplicate_classes(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def vector_codes_by_part(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every vector, what it loses, and what the codes of all vectors of its label lose."""
+    coded, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    return vector_codes.with_group_error(coded, "label", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, close together by source, language and length."""
+    docs = read_table(spark, folder, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
+    docs = docs.select("doc_id", F.crc32(text_or_empty()).alias("text_crc32"), size.alias("bytes"),
+                       shard_tree.text_coordinate(F.col("source")).alias("source"),
+                       shard_tree.text_coordinate(F.col("lang")).alias("lang"))
+    dimensions = [F.col("source"), F.col("lang"), F.log2("bytes")]
+    out = shard_tree.assign_shards(docs, F.col("bytes"), dimensions, [F.col("doc_id"), F.col("text_crc32")], shards=24,
+                                   keep=["doc_id", "text_crc32"])
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                      F.lit(None).cast("int").alias("grown_shard"))
