@@ -8,13 +8,15 @@ job that changes tables starts from a new target that points at the same parts.
 from __future__ import annotations
 
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from omoplift.plans import clinical, derived, extracts, hierarchy, pipeline, reports
+from omoplift.plans import clinical, derived, extracts, hierarchy, identities, pipeline, reports, studies, updates
 from omoplift.plans import terminology as term
 from omoplift.schemas import DERIVED_SCHEMAS, SOURCE_SCHEMAS, TARGET_TABLES
-from omoplift.session import scratch_path
+from omoplift.session import ensure_checkpoint_dir, scratch_path
 from omoplift.sources.fs import Store
 from omoplift.sources.tables import Sources, conform, read_sources
 from omoplift.sources.warehouse import Warehouse
@@ -467,13 +469,63 @@ def condition_counts_with_descendants(spark: SparkSession, source_dir: str) -> D
     return hierarchy.condition_counts(_tables(spark, source_dir).table("condition_occurrence"), ancestors, s.vocab_concept)
 
 
+def _update(spark: SparkSession, source_dir: str, name: str, like: str, more: str = "") -> DataFrame:
+    """A table of rows that reached the source after the last load, typed like the table they add to."""
+    schema = StructType(SOURCE_SCHEMAS[like].fields + StructType.fromDDL(more).fields) if more else SOURCE_SCHEMAS[like]
+    return conform(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"), schema)
+
+
 def incremental_person_gender_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons whose sex code changed with the segments that arrived after the person load."""
-    late = conform(spark.read.parquet(f"{source_dir.rstrip('/')}/rum_update.parquet"), SOURCE_SCHEMAS["rum"])
+    late = _update(spark, source_dir, "rum_update", "rum")
     return derived.outdated_genders(load_person(spark, source_dir), sources(spark, source_dir).rum, late,
                                     gender_lookup(spark, source_dir))
 
 
+def person_history(spark: SparkSession, source_dir: str, loaded_on: date = date(2026, 1, 1),
+                   updated_on: date = date(2026, 2, 1)) -> DataFrame:
+    """Persons updated from the segments that arrived after the load, with their earlier versions."""
+    target = _copy_of(spark, terminology_target(spark, source_dir), TERMINOLOGY_TABLES)
+    s = sources(spark, source_dir)
+    clinical.load_person(target, s, reload=True)
+    store = Warehouse(spark, scratch_path(spark, "person-history"), schemas=DERIVED_SCHEMAS)
+    return updates.person_history(target, store, s, _update(spark, source_dir, "rum_update", "rum"), loaded_on, updated_on)
+
+
+def apply_recoded_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conditions and procedures removed and added by the stays that were coded anew after the load."""
+    target = _copy_of(spark, loaded_target(spark, source_dir)[0], TARGET_TABLES)
+    return updates.apply_recoded_diagnoses(target, sources(spark, source_dir),
+                                           _update(spark, source_dir, "diag_update", "diag", "sent_on date"))
+
+
+# ------------------------------------------------------------------ studies
+
+
+def complications_after_procedures(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return studies.complications_after_procedures(t.table("procedure_occurrence"), t.table("condition_occurrence"))
+
+
+def survival_after_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return studies.survival_after_diagnosis(t.table("condition_occurrence"), t.table("visit_occurrence"))
+
+
+def lab_reference_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return studies.lab_reference_ranges(t.table("measurement"), t.table("person"))
+
+
+def bed_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return studies.bed_occupancy(sources(spark, source_dir).rum)
+
+
+def patients_under_two_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return identities.patients_under_two_ids(spark.read.parquet(f"{source_dir.rstrip('/')}/patient_identity.parquet"))
+
+
 # ------------------------------------------------------------------ reports over the sources
 
 

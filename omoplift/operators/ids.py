@@ -1,7 +1,7 @@
 """Consecutive ids in a fixed order, computed in parallel.
 
 A global `row_number()` window runs on a single task and `monotonically_increasing_id()` has gaps that depend on
-partitioning. Instead the rows are range-partitioned on the order key and sorted within each range, the result is
+partitioning. Instead the rows are computed once and range-partitioned on the order key and sorted within each range, the result is
 checkpointed so the ranges cannot move, the rows of each range are counted, and each row's id is
 base + (rows in earlier ranges) + (its position in its range). The only data that meets in one place is one
 count per range.
@@ -45,8 +45,10 @@ def assign_ids(df: DataFrame, id_col: str, order: list[Column], base: int,
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or range_count(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Counting, sampling the ranges and the shuffle all read the rows; without this each would compute them anew.
+    stored = df.checkpoint(eager=True)
+    n = num_partitions or range_count(stored)
+    ranged = stored.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_SEQ, F.monotonically_increasing_id())
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range: bounded by the number of partitions, so the window and the broadcast are small.

@@ -87,7 +87,8 @@ def link_previous(df: DataFrame, group_col: str, date_col: str, id_col: str, out
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    base = df.drop(out_col)
+    # Written once: counting, sampling the ranges and the shuffle all read it.
+    base = df.drop(out_col).checkpoint(eager=True)
     keyed = base.filter(F.col(group_col).isNotNull())
     in_order = [F.col(date_col).asc_nulls_last(), F.col(id_col).asc()]
     ranged = (keyed.repartitionByRange(range_count(keyed), F.col(group_col).asc(), *in_order)

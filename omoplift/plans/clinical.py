@@ -268,16 +268,23 @@ def load_procedure_occurrence(warehouse: Warehouse, sources: Sources, reload: bo
 # ------------------------------------------------------------------ measurement
 
 
-def measurement_rows(results: DataFrame, demands: DataFrame, units: DataFrame, tests: DataFrame, visit: DataFrame,
+def orders_with_visits(demands: DataFrame, visit: DataFrame) -> DataFrame:
+    """Lab orders with the visit and person of their stay: one row per order and visit.
+
+    Orders with no stay id skip the join instead of piling into one task.
+    """
+    visits = visit.select("visit_source_value", "visit_occurrence_id", "person_id")
+    return split_null_key_join(demands.select(F.col("id").alias("__demand"), "sej"), visits,
+                               "sej", "visit_source_value", ["visit_occurrence_id", "person_id"])
+
+
+def measurement_rows(results: DataFrame, order_visits: DataFrame, units: DataFrame, tests: DataFrame,
                      test_lookup: DataFrame, unit_lookup: DataFrame) -> DataFrame:
     """Measurements from lab results with their visit, test and unit concepts, without ids.
 
-    Orders are matched to visits first (one row per order and visit), so the large result table is shuffled
-    once, on its order id. Orders with no stay id skip that join instead of piling into one task.
+    Orders come matched to their visits (see `orders_with_visits`), so the large result table is shuffled once, on its
+    order id.
     """
-    visits = visit.select("visit_source_value", "visit_occurrence_id", "person_id")
-    order_visits = split_null_key_join(demands.select(F.col("id").alias("__demand"), "sej"), visits,
-                                       "sej", "visit_source_value", ["visit_occurrence_id", "person_id"])
     unit = bounded_broadcast(units.select(F.col("id").alias("__unit_id"), "unit_name"))
     test = bounded_broadcast(tests.select(F.col("id").alias("__test_id"), F.col("concept_name").alias("__test_name"),
                                           "norm_lower", "norm_upper"))
@@ -319,8 +326,8 @@ def measurement_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, Data
 def load_measurement(warehouse: Warehouse, sources: Sources, reload: bool = False) -> DataFrame:
     """Measurements for every lab result with a known order, test and unit; returns the rows appended."""
     visit, test_lookup, unit_lookup = measurement_inputs(warehouse)
-    rows = measurement_rows(sources.lab_results, sources.lab_demands, sources.dict_lab_units,
-                            sources.dict_lab_concepts, visit, test_lookup, unit_lookup)
+    rows = measurement_rows(sources.lab_results, orders_with_visits(sources.lab_demands, visit), sources.dict_lab_units,
+                            sources.dict_lab_concepts, test_lookup, unit_lookup)
     base = _fact_base(warehouse, "measurement", "measurement_id", reload)
     numbered = assign_ids(rows, "measurement_id", _ordered_by_all(MEASUREMENT.fields, "measurement_id"), base)
     return _write(warehouse, "measurement", numbered, reload)

@@ -7,6 +7,8 @@ aggregation that Spark runs before the shuffle, and joins only see one row per k
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -316,25 +318,17 @@ def birth_date_conflicts(rss: DataFrame) -> DataFrame:
 def duplicate_source_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and repeats per table (nulls equal nulls, NaN equals NaN).
 
-    Rows are told apart by a hash, so only those whose hash occurs again are shuffled and compared in full.
+    Rows are told apart by 128 bits of hashes over their values and over which of them are null, so no text is shuffled.
     """
     parts = []
     for name, df in tables.items():
-        ensure_checkpoint_dir(df.sparkSession)
-        hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
-        per_hash = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-        again = bounded_broadcast(per_hash.filter("n > 1").select("__hash"))
-        compared = hashed.join(again, "__hash", "left_semi").select(df.columns).distinct()
-        counted = per_hash.select(F.col("n").alias("n_rows"), F.when(F.col("n") == 1, 1).otherwise(0).alias("n_distinct"))
-        parts.append(counted.unionByName(compared.select(F.lit(0).alias("n_rows"), F.lit(1).alias("n_distinct")))
-                     .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_distinct").alias("n_distinct"))
-                     .select(F.lit(name).alias("table_name"), "n_rows", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select("table_name", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                      F.col("n_distinct").cast("long"),
-                      (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).cast("long").alias("n_repeated"))
+        # A hash skips nulls, so it would not tell in which column one stands.
+        nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+        counts = df.groupBy(F.xxhash64(F.lit(1), nulls, *df.columns), F.xxhash64(F.lit(2), nulls, *reversed(df.columns))).agg(
+            F.count(F.lit(1)).alias("n"))
+        parts.append(counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+                     .select(F.lit(name).alias("table_name"), "n_rows", "n_distinct"))
+    return reduce(DataFrame.unionByName, parts).withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))
 
 
 def diagnosis_type_distribution(diag: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 -- Person rows of a full load on a fresh target: one per unit-segment patient, ids by idpat.
 WITH seg AS (
     SELECT idpat, rumsexe,
-           CASE WHEN rumdentree IS NULL THEN rumdsortie
-                WHEN rumdsortie IS NULL THEN rumdentree
-                WHEN rumdentree <= rumdsortie THEN rumdentree ELSE rumdsortie END AS d
+           least(rumdentree, rumdsortie) AS d
     FROM rum
 ), first_seg AS (
     SELECT idpat, rumsexe FROM (

@@ -1,9 +1,7 @@
 -- Patients with two or more distinct sex codes, and the code the person load keeps.
 WITH seg AS (
     SELECT idpat, rumsexe,
-           CASE WHEN rumdentree IS NULL THEN rumdsortie
-                WHEN rumdsortie IS NULL THEN rumdentree
-                WHEN rumdentree <= rumdsortie THEN rumdentree ELSE rumdsortie END AS d
+           least(rumdentree, rumdsortie) AS d
     FROM rum
 ), first AS (
     SELECT idpat, rumsexe FROM (

@@ -1,9 +1,7 @@
 -- One row per patient of the unit segments: sex of the first segment, earliest birth date.
 WITH seg AS (
     SELECT idpat, rumsexe,
-           CASE WHEN rumdentree IS NULL THEN rumdsortie
-                WHEN rumdsortie IS NULL THEN rumdentree
-                WHEN rumdentree <= rumdsortie THEN rumdentree ELSE rumdsortie END AS d
+           least(rumdentree, rumdsortie) AS d
     FROM rum
 ), ranked AS (
     SELECT idpat, rumsexe,

@@ -164,6 +164,10 @@ DERIVED_SCHEMAS: dict[str, StructType] = {
         "discharged_to_concept_id bigint, preceding_visit_detail_id bigint, parent_visit_detail_id bigint, "
         "visit_occurrence_id bigint"
     ),
+    "person_history": _schema(
+        "person_id bigint, person_source_value string, gender_concept_id bigint, gender_source_value string, "
+        "birth_datetime timestamp_ntz, valid_start_date date, valid_end_date date"
+    ),
 }
 
 # Reloading a table empties the tables whose rows point into it.

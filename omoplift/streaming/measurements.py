@@ -56,13 +56,15 @@ def stream_measurements(stream: DataFrame, warehouse: Warehouse, sources: Source
     """
     name = _stream_name(warehouse.spark, checkpoint)
     visit, test_lookup, unit_lookup = clinical.measurement_inputs(warehouse)
+    # Orders and visits are fixed, so they meet once for all batches.
+    order_visits = clinical.orders_with_visits(sources.lab_demands, visit).checkpoint()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         token = f"stream-{name}-batch-{batch_id}"
         if token in warehouse.tokens("measurement"):
             return
-        rows = clinical.measurement_rows(batch, sources.lab_demands, sources.dict_lab_units,
-                                         sources.dict_lab_concepts, visit, test_lookup, unit_lookup)
+        rows = clinical.measurement_rows(batch, order_visits, sources.dict_lab_units, sources.dict_lab_concepts,
+                                         test_lookup, unit_lookup)
         order = [F.col(c).asc_nulls_last() for c in rows.columns]
         last_id = id_base(warehouse.table("measurement"), "measurement_id")
         numbered = assign_ids(rows, "measurement_id", order, last_id)

@@ -202,7 +202,7 @@ def test_hot_lab_order_is_split_over_tasks(spark):
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        out = clinical.measurement_rows(results, orders, units, tests, visit, lookup, lookup).select("value_source_value")
+        out = clinical.measurement_rows(results, clinical.orders_with_visits(orders, visit), units, tests, lookup, lookup).select("value_source_value")
         assert len(out.collect()) == 60_000
         plan = out._jdf.queryExecution().executedPlan().toString()
     finally:
