@@ -16,7 +16,6 @@ from omoplift.functions import month_start, unit_spelling_key
 from omoplift.operators import bounded_broadcast, key_violations
 from omoplift.plans.terminology import DIAGNOSTIC_TYPE_CODES, LOCAL_VOCABULARIES
 from omoplift.schemas import DEATH_DISCHARGE_MODE, LOCAL_CONCEPT_FLOOR, MAPS_TO
-from omoplift.session import ensure_checkpoint_dir
 
 ACCEPTED_TYPES = [code for code, _ in DIAGNOSTIC_TYPE_CODES]
 
