@@ -13,13 +13,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from omoplift.plans import clinical, derived, extracts, hierarchy, identities, pipeline, reports, studies, updates
+from omoplift.plans import (clinical, derived, extracts, hierarchy, identities, matching, pathways, pipeline, reports, studies,
+                            updates)
 from omoplift.plans import terminology as term
-from omoplift.schemas import DERIVED_SCHEMAS, SOURCE_SCHEMAS, TARGET_TABLES
+from omoplift.schemas import ALERT_SCHEMAS, DERIVED_SCHEMAS, SOURCE_SCHEMAS, TARGET_TABLES
 from omoplift.session import ensure_checkpoint_dir, scratch_path
 from omoplift.sources.fs import Store
 from omoplift.sources.tables import Sources, conform, read_sources
 from omoplift.sources.warehouse import Warehouse
+from omoplift.streaming.lab_alerts import current_alerts, stream_lab_alerts
 from omoplift.streaming.lab_volume import DAILY_VOLUME, stream_daily_volume
 from omoplift.streaming.lab_volume import TABLE as VOLUME_TABLE
 from omoplift.streaming.measurements import read_lab_results_stream, stream_measurements
@@ -526,6 +528,16 @@ def patients_under_two_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return identities.patients_under_two_ids(spark.read.parquet(f"{source_dir.rstrip('/')}/patient_identity.parquet"))
 
 
+def common_care_pathways(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pathways.common_care_pathways(sources(spark, source_dir).rum)
+
+
+def matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return matching.matched_controls(t.table("person"), t.table("visit_occurrence"), t.table("condition_occurrence"),
+                                     t.table("procedure_occurrence"))
+
+
 # ------------------------------------------------------------------ reports over the sources
 
 
@@ -591,3 +603,13 @@ def lab_volume_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     query = stream_daily_volume(stream, target, scratch_path(spark, "lab-volume-stream"))
     query.awaitTermination()
     return target.table(VOLUME_TABLE)
+
+
+def lab_change_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts on sharp changes of lab values after the results, and those that reached the source later, were streamed."""
+    store = Warehouse(spark, scratch_path(spark, "lab-alerts"), schemas=ALERT_SCHEMAS)
+    files = f"{source_dir.rstrip('/')}/{{lab_results,lab_results_update}}.parquet"
+    stream = read_lab_results_stream(spark, files, max_files_per_trigger=1)
+    query = stream_lab_alerts(stream, sources(spark, source_dir).lab_demands, store, scratch_path(spark, "lab-alerts-stream"))
+    query.awaitTermination()
+    return current_alerts(store.table("lab_alert_changes"))

@@ -170,6 +170,15 @@ DERIVED_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Lab values seen by the alert stream and its log of alerts: `change` is 1 for one raised, -1 for one withdrawn.
+ALERT_SCHEMAS: dict[str, StructType] = {
+    "lab_values": _schema("idpat string, concept_id bigint, unit_id bigint, date_result timestamp_ntz, value double"),
+    "lab_alert_changes": _schema(
+        "idpat string, concept_id bigint, unit_id bigint, date_result timestamp_ntz, value double, alert string, "
+        "reference_value double, change int"
+    ),
+}
+
 # Reloading a table empties the tables whose rows point into it.
 DEPENDANTS: dict[str, list[str]] = {
     "person": ["visit_occurrence", "condition_occurrence", "procedure_occurrence", "measurement"],

@@ -22,7 +22,7 @@ from omoplift.sources.tables import Sources, conform
 from omoplift.sources.warehouse import Warehouse
 
 
-def _stream_name(spark: SparkSession, checkpoint: str) -> str:
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
     """The name given to a stream when it first used this checkpoint folder."""
     store, path = Store(spark), f"{checkpoint.rstrip('/')}/stream-name"
     if not store.exists(path):
@@ -54,7 +54,7 @@ def stream_measurements(stream: DataFrame, warehouse: Warehouse, sources: Source
 
     With `available_now` the query processes everything present and then stops.
     """
-    name = _stream_name(warehouse.spark, checkpoint)
+    name = stream_name(warehouse.spark, checkpoint)
     visit, test_lookup, unit_lookup = clinical.measurement_inputs(warehouse)
     # Orders and visits are fixed, so they meet once for all batches.
     order_visits = clinical.orders_with_visits(sources.lab_demands, visit).checkpoint()
