@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from omoplift.plans import (clinical, derived, extracts, hierarchy, identities, matching, pathways, pipeline, reports, studies,
-                            updates)
+from omoplift.plans import (clinical, derived, extracts, hierarchy, identities, matching, pathways, pipeline, reports, research,
+                            studies, suggestions, updates)
 from omoplift.plans import terminology as term
-from omoplift.schemas import ALERT_SCHEMAS, DERIVED_SCHEMAS, SOURCE_SCHEMAS, TARGET_TABLES
+from omoplift.schemas import ALERT_SCHEMAS, DERIVED_SCHEMAS, EXPORT_SCHEMAS, SOURCE_SCHEMAS, TARGET_TABLES
 from omoplift.session import ensure_checkpoint_dir, scratch_path
 from omoplift.sources.fs import Store
 from omoplift.sources.tables import Sources, conform, read_sources
@@ -529,6 +529,7 @@ def patients_under_two_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def common_care_pathways(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return pathways.common_care_pathways(sources(spark, source_dir).rum)
 
 
@@ -538,6 +539,19 @@ def matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
                                      t.table("procedure_occurrence"))
 
 
+def research_export(spark: SparkSession, source_dir: str, secret: str = "replace by a secret of your own") -> DataFrame:
+    """Visits of the research export; the other exported tables lie in the same store."""
+    store = Warehouse(spark, scratch_path(spark, "research-export"), schemas=EXPORT_SCHEMAS)
+    return research.research_export(_tables(spark, source_dir), store, secret)
+
+
+def suggest_mappings(spark: SparkSession, source_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    s = sources(spark, source_dir)
+    candidates = s.vocab_concept.filter("standard_concept = 'S' and domain_id in ('Condition', 'Procedure')")
+    return suggestions.suggest_mappings(suggestions.unmapped_codes(s.vocab_concept, s.vocab_concept_relationship), candidates)
+
+
 # ------------------------------------------------------------------ reports over the sources
 
 

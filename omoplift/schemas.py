@@ -179,6 +179,23 @@ ALERT_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Tables of the research export, with new ids and moved dates.
+EXPORT_SCHEMAS: dict[str, StructType] = {
+    "subjects": _schema("subject_id bigint, gender_concept_id bigint, year_of_birth int"),
+    "visits": _schema(
+        "subject_id bigint, visit_id bigint, gender_concept_id bigint, year_of_birth int, start_date date, end_date date"
+    ),
+    "conditions": _schema(
+        "subject_id bigint, visit_id bigint, condition_concept_id bigint, condition_status_concept_id bigint, "
+        "start_date date, end_date date"
+    ),
+    "procedures": _schema("subject_id bigint, visit_id bigint, procedure_concept_id bigint, procedure_date date"),
+    "measurements": _schema(
+        "subject_id bigint, visit_id bigint, measurement_concept_id bigint, measurement_date date, "
+        "value_as_number double, unit_concept_id bigint, range_low double, range_high double"
+    ),
+}
+
 # Reloading a table empties the tables whose rows point into it.
 DEPENDANTS: dict[str, list[str]] = {
     "person": ["visit_occurrence", "condition_occurrence", "procedure_occurrence", "measurement"],
@@ -200,6 +217,9 @@ LOCAL_CONCEPT_FLOOR = 2_000_000_000
 VALID_START = _dt.date(2020, 1, 1)
 VALID_END = _dt.date(2099, 12, 31)
 
+# Placeholder that the sources write for an unknown date.
+UNKNOWN_DATE = _dt.date(1900, 1, 1)
+
 MAPS_TO = "Maps to"
 # Name of the reverse edge written for each mapping.
 DEFAULT_REVERSE_RELATIONSHIP = "Is mapped to"
