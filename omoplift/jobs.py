@@ -540,7 +540,7 @@ def matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def research_export(spark: SparkSession, source_dir: str, secret: str = "replace by a secret of your own") -> DataFrame:
-    """Visits of the research export; the other exported tables lie in the same store."""
+    """Visits of the research export. Pass a secret of your own: whoever knows it can undo the new ids and dates."""
     store = Warehouse(spark, scratch_path(spark, "research-export"), schemas=EXPORT_SCHEMAS)
     return research.research_export(_tables(spark, source_dir), store, secret)
 
