@@ -1,7 +1,7 @@
 """Generic DataFrame operators with column names as arguments."""
 
 from omoplift.operators.ids import assign_ids, concept_id_base, id_base
-from omoplift.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, new_rows, split_null_key_join
+from omoplift.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, join_hot_keys, new_rows, split_null_key_join
 from omoplift.operators.ordering import By, Pick, first_by, first_by_many, link_previous
 from omoplift.operators.validate import (
     LoadValidationError,
@@ -21,6 +21,7 @@ __all__ = [
     "first_by",
     "first_by_many",
     "id_base",
+    "join_hot_keys",
     "key_violations",
     "link_previous",
     "new_rows",
