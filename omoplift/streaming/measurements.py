@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from omoplift.operators import assign_ids, id_base
 from omoplift.plans import clinical
 from omoplift.schemas import SOURCE_SCHEMAS
+from omoplift.session import store_rows
 from omoplift.sources.fs import Store
 from omoplift.sources.tables import Sources, conform
 from omoplift.sources.warehouse import Warehouse
@@ -57,7 +58,7 @@ def stream_measurements(stream: DataFrame, warehouse: Warehouse, sources: Source
     name = stream_name(warehouse.spark, checkpoint)
     visit, test_lookup, unit_lookup = clinical.measurement_inputs(warehouse)
     # Orders and visits are fixed, so they meet once for all batches.
-    order_visits = clinical.orders_with_visits(sources.lab_demands, visit).checkpoint()
+    order_visits = store_rows(clinical.orders_with_visits(sources.lab_demands, visit))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         token = f"stream-{name}-batch-{batch_id}"

@@ -41,6 +41,21 @@ def _largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def test_numbering_keeps_few_bytes_a_row(spark):
+    rows = spark.range(100_000).select("id", *[F.lit("the same text").alias(f"text_{i}") for i in range(10)])
+    before = _bytes_kept(spark)
+    assert assign_ids(rows, "number", [F.col("id").desc()], 0).filter("id + number = 100000").count() == 100_000
+    assert _bytes_kept(spark) - before < 40 * 100_000
+
+
+def test_linking_keeps_few_bytes_a_row(spark):
+    rows = spark.range(100_000).select("id", F.lit(1).alias("grp"), F.col("id").alias("day"),
+                                       *[F.lit("the same text").alias(f"text_{i}") for i in range(10)])
+    before = _bytes_kept(spark)
+    assert link_previous(rows, "grp", "day", "id", "last").filter("last = id - 1").count() == 99_999
+    assert _bytes_kept(spark) - before < 40 * 100_000
+
+
 def test_an_order_with_most_results_is_spread(spark, shuffled):
     results = spark.range(8000).repartition(8).select(
         F.when(F.col("id") % 10 < 8, 7).when(F.col("id") % 100 != 9, F.col("id") % 500).cast("long").alias("demand_id"),
