@@ -75,3 +75,19 @@ def test_a_join_without_rows_or_matches_is_empty(spark):
     left, right = spark.createDataFrame([(1,), (None,)], "a long"), spark.createDataFrame([(2,)], "b long")
     assert join_hot_keys(left, right, "a", "b").count() == 0
     assert join_hot_keys(left.limit(0), right, "a", "b").columns == ["a", "b"]
+
+
+def test_results_present_at_first_come_in_one_batch(spark, scratch, monkeypatch):
+    folder, stores = f"{scratch}/many-files", []
+    day = datetime(2021, 3, 1)
+    results = [(1, 1, 1, day + timedelta(i), float(1 + i % 3), "") for i in range(60)]
+    for name, rows, files in (("lab_results", results[:50], 5), ("lab_results_update", results[50:], 1)):
+        spark.createDataFrame(rows, SOURCE_SCHEMAS["lab_results"]).repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    for name, schema in SOURCE_SCHEMAS.items():
+        if name != "lab_results":
+            rows = [(1, "P", "S")] if name == "lab_demands" else []
+            spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    original = jobs.scratch_path
+    monkeypatch.setattr(jobs, "scratch_path", lambda *a: stores.append(original(*a)) or stores[-1])
+    assert jobs.lab_change_alerts(spark, folder).count() > 50
+    assert len(Warehouse(spark, stores[0], schemas=ALERT_SCHEMAS).tokens("lab_alert_changes")) == 2
