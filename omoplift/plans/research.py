@@ -13,7 +13,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from omoplift.operators import join_hot_keys
 from omoplift.schemas import UNKNOWN_DATE
+from omoplift.session import store_rows
 from omoplift.sources.warehouse import Warehouse
 
 HALF_BITS = 31
@@ -46,27 +48,44 @@ def new_id(old: Column, secret: str, table: str) -> Column:
             .when(old.isNotNull(), F.raise_error(F.lit("id outside the range of new ids")).cast("long")))
 
 
-def moved_date(date: Column, person_id: Column, secret: str) -> Column:
-    """The date moved back by the person's 1 to 365 days. The placeholder for unknown dates, which would show the move, becomes null."""
-    days = (_keyed_number(_key(secret, "dates"), person_id) % 365 + 1).cast("int")
+def days_back(person_id: Column, secret: str) -> Column:
+    """The 1 to 365 days by which all dates of a person move."""
+    return (_keyed_number(_key(secret, "dates"), person_id) % 365 + 1).cast("int")
+
+
+def moved_date(date: Column, days: Column) -> Column:
+    """The date moved back by so many days. The placeholder for unknown dates, which would show the move, becomes null."""
     day = date.cast("date")
     return F.when(day != F.lit(UNKNOWN_DATE), F.date_sub(day, days))
 
 
+def with_new_ids(rows: DataFrame, person: DataFrame, secret: str) -> DataFrame:
+    """The rows that have a person, with their subject_id, visit_id and days_back.
+
+    These take many hashes, so they are computed once for each person and visit and not for each row.
+    """
+    rows = rows.filter(F.col("person_id").isNotNull()).withColumn("of", F.concat_ws(":", "person_id", "visit_occurrence_id"))
+    pairs = rows.select("of", "person_id", "visit_occurrence_id").distinct().join(person.select("person_id"), "person_id", "left_semi")
+    ids = store_rows(pairs.select(
+        F.col("of").alias("pair"), new_id(F.col("person_id"), secret, "person").alias("subject_id"),
+        new_id(F.col("visit_occurrence_id"), secret, "visit_occurrence").alias("visit_id"), days_back(F.col("person_id"), secret).alias("days_back")))
+    return join_hot_keys(rows, ids, "of", "pair")
+
+
 def research_export(warehouse: Warehouse, store: Warehouse, secret: str) -> DataFrame:
     """Write persons, visits, conditions, procedures and measurements to `store` (with EXPORT_SCHEMAS); returns the visits.
 
     Visits and facts without a person are left out.
     """
     person_id = F.col("person_id")
-    subject = new_id(person_id, secret, "person").alias("subject_id")
-    visit = new_id(F.col("visit_occurrence_id"), secret, "visit_occurrence").alias("visit_id")
-    moved = lambda name: moved_date(F.col(name), person_id, secret)
+    moved = lambda name: moved_date(F.col(name), F.col("days_back"))
     person = warehouse.table("person")
+    visits = with_new_ids(warehouse.table("visit_occurrence"), person, secret)
     exported = {
-        "subjects": person.select(subject, "gender_concept_id", F.year(moved("birth_datetime")).alias("year_of_birth")),
-        "visits": warehouse.table("visit_occurrence").join(person.select("person_id", "gender_concept_id", "birth_datetime"), "person_id").select(
-            subject, visit, "gender_concept_id", F.year(moved("birth_datetime")).alias("year_of_birth"),
+        "subjects": person.select(new_id(person_id, secret, "person").alias("subject_id"), "gender_concept_id",
+                                  F.year(moved_date(F.col("birth_datetime"), days_back(person_id, secret))).alias("year_of_birth")),
+        "visits": visits.join(person.select("person_id", "gender_concept_id", "birth_datetime"), "person_id").select(
+            "subject_id", "visit_id", "gender_concept_id", F.year(moved("birth_datetime")).alias("year_of_birth"),
             moved("visit_start_date").alias("start_date"), moved("visit_end_date").alias("end_date")),
     }
     facts = {
@@ -77,6 +96,7 @@ def research_export(warehouse: Warehouse, store: Warehouse, secret: str) -> Data
                                          "unit_concept_id", "range_low", "range_high"]),
     }
     for name, (table, columns) in facts.items():
-        exported[name] = warehouse.table(table).join(person.select("person_id"), "person_id", "left_semi").select(subject, visit, *columns)
-    written = {name: store.overwrite(name, rows.sort(*rows.columns)) for name, rows in exported.items()}
+        exported[name] = with_new_ids(warehouse.table(table), person, secret).select("subject_id", "visit_id", *columns)
+    # Sorting reads the rows twice, once to find the ranges.
+    written = {name: store.overwrite(name, store_rows(rows).sort(*rows.columns)) for name, rows in exported.items()}
     return written["visits"]

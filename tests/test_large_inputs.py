@@ -91,3 +91,14 @@ def test_results_present_at_first_come_in_one_batch(spark, scratch, monkeypatch)
     monkeypatch.setattr(jobs, "scratch_path", lambda *a: stores.append(original(*a)) or stores[-1])
     assert jobs.lab_change_alerts(spark, folder).count() > 50
     assert len(Warehouse(spark, stores[0], schemas=ALERT_SCHEMAS).tokens("lab_alert_changes")) == 2
+
+
+def test_new_ids_are_computed_once_for_all_rows_of_a_visit(spark):
+    person = spark.createDataFrame([(1,), (2,)], "person_id long")
+    facts = spark.createDataFrame([(1, 2), (1, 2), (1, None), (2, None), (None, 1), (3, 4)], "person_id long, visit_occurrence_id long")
+    found = research.with_new_ids(facts, person, "one")
+    assert "sha2" not in found._jdf.queryExecution().toString()
+    ids = found.select("person_id", "visit_occurrence_id", "visit_id", research.new_id(F.col("person_id"), "one", "person").alias("want"),
+                       "subject_id", research.new_id(F.col("visit_occurrence_id"), "one", "visit_occurrence").alias("visit")).collect()
+    assert sorted((r[0], r[1] or 0) for r in ids) == [(1, 0), (1, 2), (1, 2), (2, 0)]
+    assert all(r["want"] == r["subject_id"] and r["visit"] == r["visit_id"] for r in ids)
