@@ -57,7 +57,7 @@ def test_linking_keeps_few_bytes_a_row(spark):
 
 
 def test_an_order_with_most_results_is_spread(spark, shuffled):
-    results = spark.range(8000).repartition(8).select(
+    results = spark.range(160_000).repartition(8).select(
         F.when(F.col("id") % 10 < 8, 7).when(F.col("id") % 100 != 9, F.col("id") % 500).cast("long").alias("demand_id"),
         F.lit(1).cast("long").alias("concept_id"), F.lit(1).cast("long").alias("unit_id"),
         F.lit(None).cast("timestamp_ntz").alias("date_result"), F.col("id").cast("double").alias("value"), F.lit("").alias("verbatim"))
