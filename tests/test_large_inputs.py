@@ -10,12 +10,13 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from omoplift import jobs
 from omoplift.operators import assign_ids, join_hot_keys, link_previous
 from omoplift.plans import extracts, research
 from omoplift.schemas import ALERT_SCHEMAS, SOURCE_SCHEMAS
-from omoplift.session import ensure_checkpoint_dir
+from omoplift.session import ensure_checkpoint_dir, range_count, store_rows
 from omoplift.sources.warehouse import Warehouse
 
 
@@ -48,6 +49,21 @@ def test_numbering_keeps_few_bytes_a_row(spark):
     assert _bytes_kept(spark) - before < 40 * 100_000
 
 
+def test_stored_rows_and_tables_are_compact(spark, scratch):
+    rows = spark.range(1_000_000).selectExpr("id", "id div 7 as grp").coalesce(1)
+    before = _bytes_kept(spark)
+    assert store_rows(rows).filter("grp = id div 7").count() == 1_000_000
+    assert _bytes_kept(spark) - before < 2_000_000
+    schema = StructType.fromDDL("id long, grp long")
+    Warehouse(spark, f"{scratch}/compact", schemas={"numbers": schema}).overwrite("numbers", rows)
+    kept = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(f"{scratch}/compact") for f in files)
+    assert kept < 5_000_000
+
+
+def test_a_range_holds_no_more_rows_than_a_task_sorts_in_memory(spark):
+    assert range_count(spark.range(10_000_000)) >= 20
+
+
 def test_linking_keeps_few_bytes_a_row(spark):
     rows = spark.range(100_000).select("id", F.lit(1).alias("grp"), F.col("id").alias("day"),
                                        *[F.lit("the same text").alias(f"text_{i}") for i in range(10)])
