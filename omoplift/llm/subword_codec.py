@@ -28,6 +28,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # Bytes of marked words and ids that a task takes in before it lets go of those not met since as many bytes ago. It
 # bounds memory; results don't depend on it.
 TABLE_BYTES = 48 << 20
+# Bytes of texts that are split into words at once. Their words and ids take many times as much.
+PART_BYTES = 1 << 20
 # What Python needs for a table entry besides its characters and ids.
 _ENTRY_BYTES = 150
 
@@ -112,6 +114,13 @@ class MarkedWordTable:
         return pa.ListArray.from_arrays(pa.array(ends[firsts], type=pa.int32()), pa.array(out, type=pa.int32()))
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of about PART_BYTES, or of one text where that is longer; one empty slice for none."""
+    rows = max(1, len(texts) * PART_BYTES // max(1, texts.nbytes))
+    for start in range(0, max(1, len(texts)), rows):
+        yield texts.slice(start, rows)
+
+
 def _lists(ids: pa.ListArray) -> Iterator[list[list[int]]]:
     """The rows as Python lists, some at a time; null rows are empty."""
     for start in range(0, len(ids), 1000):
@@ -133,7 +142,9 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = MarkedWordTable(model)
         for batch in batches:
-            yield table.encode(batch)
+            yield pa.concat_arrays([table.encode(part) for part in _parts(batch)])
+        # The process goes on to serve other tasks, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(ids_col, to_ids(F.col(text_col).cast("string")))
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -44,6 +45,17 @@ def as_pairs(df, *columns):
     return Counter(tuple(r) for r in df.select(*columns).collect())
 
 
+def test_a_large_batch_is_encoded_in_parts_to_bound_memory():
+    texts = pa.array(["", None, *(f"some words {i} " * 90 for i in range(6000))])
+    parts = list(subword_codec._parts(texts))
+    assert len(parts) >= 5 and max(part.nbytes for part in parts) < 2 * subword_codec.PART_BYTES
+    assert pa.concat_arrays(parts).equals(texts)
+    assert [len(part) for part in subword_codec._parts(texts[:0])] == [0]
+    table = subword_codec.MarkedWordTable(subword_codec.read_model())
+    assert pa.concat_arrays([table.encode(part) for part in parts]).equals(table.encode(texts))
+    assert len(table.encode(texts[:0])) == 0
+
+
 def test_subwords_equal_the_library(docs):
     model = subword_codec.read_model()
     sp = sentencepiece.SentencePieceProcessor(model_proto=model)
