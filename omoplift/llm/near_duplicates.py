@@ -2,10 +2,11 @@
 
 Every distinct text puts its sketches into buckets. A bucket may hold a large group of copies, so its texts are not
 compared with each other but with one of them, the hub: the text that meets most others over all buckets, which for a
-set of edited copies is the original. Texts that the links found so far already join need no comparison. Buckets that
-still hold texts of different classes take their next hub, until a round over all of them finds no new link. What is
-left then are texts that no hub stands for. Bitmaps of their shingles, and the number of shingles that no other text
-has, bound how similar two of them can be; the pairs that these bounds allow are compared one by one, so no link is lost.
+set of edited copies is the original. Texts that a link joins to others leave their buckets, so that a large group is
+gone through once. Among the texts that still stand alone every bucket takes its next hub, until a round over all of them
+finds no new link. What is left then are pairs of texts of different classes that no hub stands for. Bitmaps of their
+shingles, and the number of shingles that no other text has, bound how similar two of them can be; the pairs that these
+bounds allow are compared one by one, so no link is lost.
 """
 
 from __future__ import annotations
@@ -154,22 +155,23 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, text_col: str
         """The classes after new links: a text's label stands for all the links found before."""
         return connected(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(found), work)
 
+    def met(waiting: DataFrame, name: str) -> DataFrame:
+        """bucket, node, popularity and hub for all texts but the hubs themselves."""
+        hubs = waiting.groupBy("bucket").agg(F.max(F.struct("popularity", "node")).alias("hub"))
+        return work.put(name, waiting.join(hubs.select("bucket", F.col("hub.node").alias("hub")), "bucket").filter("node != hub"))
+
     labels = spark.createDataFrame([], "node long, label long")
+    buckets = waiting = met(buckets, "buckets")
     while True:
-        member = _with_labels(buckets, labels)
-        hubs = member.groupBy("bucket").agg(F.max(F.struct("popularity", "node", "label")).alias("hub"), F.min("label")
-                                            .alias("low"), F.max("label").alias("high")).filter("low < high")
-        hubs = work.put("hubs", hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.label").alias("hub_label")))
-        found = linked(member.join(hubs, "bucket").filter("label != hub_label").select("hub", "node").distinct())
-        # A hub has met all texts of its bucket; the bucket goes on without it, if it still needs to.
-        buckets = work.put("buckets", buckets.join(hubs.select("bucket", "hub"), "bucket").filter("node != hub").drop("hub"))
+        found = linked(waiting.select("hub", "node").distinct())
         if found.isEmpty():
             break
         labels = joined(labels, found)
+        waiting = met(waiting.drop("hub").join(labels, "node", "left_anti"), "waiting")
     found = linked(_unmet_pairs(buckets, labels, texts, similarity, work))
     if not found.isEmpty():
         labels = joined(labels, found)
-    work.drop("buckets", "texts", "hubs", "members", "pairs", "found")
+    work.drop("buckets", "texts", "waiting", "members", "pairs", "found")
     return labels
 
 

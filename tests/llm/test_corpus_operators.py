@@ -287,6 +287,26 @@ def test_no_link_is_lost_among_copies_near_the_threshold(spark):
     assert out == dict(enumerate(label))
 
 
+def test_linked_texts_leave_their_buckets(spark, monkeypatch):
+    """A group of copies with one changed word each, and texts that have half of it in common with them."""
+    base, written = prose(5, 200).split(), []
+    texts = [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(10, 190, 6)]
+    texts += [" ".join(base[:120]) + " " + prose(i, 80) for i in range(600, 610)]
+    put = near_duplicates.WorkTables.put
+
+    def noted(work, name, rows):
+        written.append((name, out := put(work, name, rows)))
+        if "popularity" in out.columns and any(n == "labels" for n, _ in written):
+            linked = [t for n, t in written if n == "labels"][-1]
+            assert out.join(linked, "node", "left_semi").isEmpty()
+        return out
+
+    monkeypatch.setattr(near_duplicates.WorkTables, "put", noted)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.near_duplicate_classes(df).select("class_id").distinct().count() == 11
+    assert any(n == "labels" for n, _ in written)
+
+
 def test_deeply_nested_pages_take_no_more_than_their_length():
     blocks = page_blocks("<div class=x>a</p>" * 100_000 + "<ul><li>b<li>c</ul>")
     assert len(blocks) == 100_002 and len(train(example_pages(50)).label(blocks)) == len(blocks)
