@@ -42,8 +42,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    model = subword_codec.read_model()
-    coded = subword_codec.decode(subword_codec.encode(docs, model), model)
+    coded = subword_codec.encode(docs, subword_codec.read_model(), decoded_col="decoded")
     return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 

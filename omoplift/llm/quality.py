@@ -9,6 +9,7 @@ compares with the whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,6 +26,8 @@ TRAINING_ROWS = 8000
 _WORD_SLOTS = 1 << 20
 # Bytes that make up the beginning of a word.
 _BEGINNING = 5
+# Documents whose slots a fit looks at together. All of them at once would take many times the memory of the sample.
+_FIT_ROWS = 500
 # Signs taken up in the first step of a fit; each further step takes up to twice as many.
 _FIRST_SIGNS = 40
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"()-", b"!", b"|<>[]{}\\/=_~^", b"%$&#*@+", b"\n"]
@@ -54,6 +57,14 @@ def text_figures(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate((shares, figures)), slots, np.concatenate((np.ones(len(held)), np.sqrt(times / count)))
 
 
+def _in_parts(slots: list[np.ndarray], values: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row number, slot and value of everything that the documents hold, some documents at a time."""
+    for start in range(0, len(slots), _FIT_ROWS):
+        some = slots[start:start + _FIT_ROWS]
+        yield (np.repeat(np.arange(start, start + len(some)), [len(s) for s in some]), np.concatenate(some),
+               np.concatenate(values[start:start + _FIT_ROWS]))
+
+
 def _evidence(weight: np.ndarray, square: np.ndarray, good: np.ndarray, expected: np.ndarray) -> np.ndarray:
     """Per slot, minus the log of a bound on the chance that its documents are good as often as they are.
 
@@ -89,22 +100,33 @@ class TextModel:
         none = np.zeros(0)
         if good.all() or not good.any():
             return cls(np.zeros(1), np.ones(1), none.astype(np.int64), none, none, float(np.log(rate / (1 - rate))))
-        row, slot, value = np.repeat(np.arange(len(good)), [len(s) for s in slots]), np.concatenate(slots), np.concatenate(values)
-        total = lambda x: np.bincount(slot, weights=x, minlength=2 * _WORD_SLOTS)
-        weight, square, good_weight = total(value), total(value ** 2), total(value * good[row])
-        scale = np.sqrt(square / np.maximum(np.bincount(slot, minlength=2 * _WORD_SLOTS), 1))
+        filled = np.zeros(2 * _WORD_SLOTS, dtype=bool)
+        for _, slot, _ in _in_parts(slots, values):
+            filled[slot] = True
+        filled = np.flatnonzero(filled)
+
+        def total(share) -> np.ndarray:
+            """Sum of share(row, value) for every filled slot."""
+            sums = np.zeros(2 * _WORD_SLOTS)
+            for row, slot, value in _in_parts(slots, values):
+                np.add.at(sums, slot, share(row, value))
+            return sums[filled]
+
+        weight, square = total(lambda row, value: value), total(lambda row, value: value ** 2)
+        good_weight = total(lambda row, value: value * good[row])
+        scale = np.sqrt(square / total(lambda row, value: np.ones(len(value))))
         bar = np.log(max(1, np.count_nonzero((weight > 0) & (weight ** 2 >= 3 * square))))
         model = cls(figures.mean(axis=0), figures.std(axis=0) + 1e-6, none.astype(np.int64), none, none, 0.0)
         chance, step = np.full(len(good), good.mean()), _FIRST_SIGNS
         while True:
-            evidence = _evidence(weight, square, good_weight, total(value * chance[row]))
-            evidence[model.signs] = 0
+            evidence = _evidence(weight, square, good_weight, total(lambda row, value: value * chance[row]))
+            evidence[np.searchsorted(filled, model.signs)] = 0
             new = np.argsort(-evidence)[:step]
             new = new[evidence[new] > bar]
             if len(model.weights) and not len(new):
                 return model
-            signs = np.union1d(model.signs, new)
-            model = replace(model, signs=signs, sign_scale=scale[signs])
+            signs = np.union1d(model.signs, filled[new])
+            model = replace(model, signs=signs, sign_scale=scale[np.searchsorted(filled, signs)])
             x = np.column_stack((np.ones(len(good)), model._inputs(figures, slots, values)))
             ridge = np.full(x.shape[1], penalty)
             ridge[0], ridge[x.shape[1] - len(signs):] = 1e-6, sign_penalty
@@ -116,10 +138,10 @@ class TextModel:
         z = np.clip((figures - self.mean) / self.scale, -8, 8)
         held = np.zeros((len(slots), len(self.signs)))
         if len(self.signs):
-            row, slot = np.repeat(np.arange(len(slots)), [len(s) for s in slots]), np.concatenate(slots)
-            place = np.minimum(np.searchsorted(self.signs, slot), len(self.signs) - 1)
-            known = self.signs[place] == slot
-            held[row[known], place[known]] = np.concatenate(values)[known]
+            for row, slot, value in _in_parts(slots, values):
+                place = np.minimum(np.searchsorted(self.signs, slot), len(self.signs) - 1)
+                known = self.signs[place] == slot
+                held[row[known], place[known]] = value[known]
             held /= self.sign_scale
         return np.column_stack((z, np.maximum(0, np.abs(z) - 2), held))
 

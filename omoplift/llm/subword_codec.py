@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from omoplift.llm.tables import prepare
 
@@ -130,23 +130,40 @@ def _lists(ids: pa.ListArray) -> Iterator[list[list[int]]]:
         yield [values[a:b].tolist() for a, b in pairwise(ends)]
 
 
-def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def _texts(sp: sentencepiece.SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    """The library's text for each row of ids."""
+    return pa.concat_arrays([pa.array([], type=pa.string()), *(pa.array(sp.decode(rows, num_threads=1), type=pa.string())
+                                                               for rows in _lists(ids))])
+
+
+def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "token_ids",
+           decoded_col: str | None = None) -> DataFrame:
     """Add `ids_col`: the library's ids of each whole text, without begin or end ids.
 
-    A null or empty text has no ids. A column already named `ids_col` is replaced.
+    A null or empty text has no ids. A column already named `ids_col` is replaced. With `decoded_col`, also add the text
+    that `decode` gives for the ids. Both then come from one Python process for each task, which needs much less memory
+    than one process for either.
     """
     prepare(docs.sparkSession)
     require_separable(model)
+    ids_type = ArrayType(IntegerType())
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(StructType().add("ids", ids_type).add("text", StringType()) if decoded_col else ids_type)
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = MarkedWordTable(model)
         for batch in batches:
-            yield pa.concat_arrays([table.encode(part) for part in _parts(batch)])
+            done = []
+            for part in _parts(batch):
+                ids = table.encode(part)
+                done.append(pa.StructArray.from_arrays([ids, _texts(table.sp, ids)], ["ids", "text"]) if decoded_col else ids)
+            yield pa.concat_arrays(done)
         # The process goes on to serve other tasks, which need the memory.
         pa.default_memory_pool().release_unused()
 
-    return docs.withColumn(ids_col, to_ids(F.col(text_col).cast("string")))
+    if not decoded_col:
+        return docs.withColumn(ids_col, coded(F.col(text_col).cast("string")))
+    both = docs.withColumn("__coded", coded(F.col(text_col).cast("string")))
+    return both.withColumns({ids_col: F.col("__coded.ids"), decoded_col: F.col("__coded.text")}).drop("__coded")
 
 
 def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -156,6 +173,6 @@ def decode(docs: DataFrame, model: bytes, ids_col: str = "token_ids", text_col:
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array(chain.from_iterable(sp.decode(rows, num_threads=1) for rows in _lists(batch)), type=pa.string())
+            yield _texts(sp, batch)
 
     return docs.withColumn(text_col, to_text(F.col(ids_col)))

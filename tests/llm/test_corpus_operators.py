@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,16 @@ def test_subwords_equal_the_library(docs):
         assert row["decoded"] == sp.decode(row["token_ids"])
 
 
+def test_ids_and_decoded_texts_come_from_one_python_process(docs):
+    model = subword_codec.read_model()
+    once = subword_codec.encode(docs, model, decoded_col="decoded")
+    twice = subword_codec.decode(subword_codec.encode(docs, model), model)
+    columns = ("doc_id", F.array_join(F.col("token_ids").cast("array<string>"), ","), "decoded")
+    assert as_pairs(once, *columns) == as_pairs(twice, *columns)
+    used = once.select("doc_id", "token_ids", F.size("token_ids"), F.col("decoded") == F.col("text"))
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_line_dedup_drops_lines_of_ten_documents_only(docs):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
     rows = [(r["doc_id"], r["text"] or "") for r in docs.collect()]
@@ -254,6 +265,17 @@ def test_quality_finds_held_out_toxic_texts_of_each_language(spark, labelled):
         assert np.mean(model.log_odds([text(lang, False) for _ in range(200)]) > 0) >= 0.97
 
 
+def test_a_fit_takes_little_more_memory_than_its_sample():
+    r = np.random.default_rng(5)
+    slots = [np.unique(r.integers(0, 100_000, 600)) for _ in range(6000)]
+    values = [np.ones(len(s)) for s in slots]
+    tracemalloc.start()
+    quality.TextModel.fit(r.random((len(slots), 14)), slots, values, np.arange(len(slots)) % 3 > 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * sum(s.nbytes + v.nbytes for s, v in zip(slots, values, strict=True))
+
+
 def test_main_text_of_held_out_and_broken_pages(spark):
     model = train(example_pages(300))
     pages = [page_blocks(p) for p in example_pages(80, seed=9)]
