@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -49,6 +50,21 @@ def test_numbering_keeps_few_bytes_a_row(spark):
     assert _bytes_kept(spark) - before < 40 * 100_000
 
 
+def test_shuffles_start_with_more_partitions_for_larger_sources(spark, tmp_path, monkeypatch):
+    for name, schema in SOURCE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    started = lambda: int(re.search(r"hashpartitioning\(sej#\d+, (\d+)\)", jobs.sources(spark, str(tmp_path)).rss.groupBy("sej")
+                                    .count()._jdf.queryExecution().executedPlan().toString())[1])
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before, few = spark.conf.get(setting, None), started()
+    size = sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file() and not f.name.endswith(".crc"))
+    monkeypatch.setattr("omoplift.session.SHUFFLE_INPUT_BYTES", size // (few + 50))
+    try:
+        assert started() >= few + 50
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def test_stored_rows_and_tables_are_compact(spark, scratch):
     rows = spark.range(1_000_000).selectExpr("id", "id div 7 as grp").coalesce(1)
     before = _bytes_kept(spark)
