@@ -17,7 +17,7 @@ from omoplift import jobs
 from omoplift.operators import assign_ids, join_hot_keys, link_previous
 from omoplift.plans import extracts, research
 from omoplift.schemas import ALERT_SCHEMAS, SOURCE_SCHEMAS
-from omoplift.session import ensure_checkpoint_dir, range_count, store_rows
+from omoplift.session import ensure_checkpoint_dir, limit_splits, range_count, store_rows
 from omoplift.sources.warehouse import Warehouse
 
 
@@ -65,6 +65,25 @@ def test_shuffles_start_with_more_partitions_for_larger_sources(spark, tmp_path,
         spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
 
+def test_a_task_reads_no_more_than_it_shuffles_in_memory(spark, tmp_path):
+    for name, schema in SOURCE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum")
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        jobs.sources(spark, str(tmp_path))
+        # 40 MB in one file.
+        rows = store_rows(spark.range(5_000_000, numPartitions=1).select(F.rand(1).alias("value")))
+        assert rows.rdd.getNumPartitions() >= 3
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+        limit_splits(spark)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_stored_rows_and_tables_are_compact(spark, scratch):
     rows = spark.range(1_000_000).selectExpr("id", "id div 7 as grp").coalesce(1)
     before = _bytes_kept(spark)
